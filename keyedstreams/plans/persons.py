@@ -280,3 +280,76 @@ PERSON_AVRO_TYPE = T.StructType([
     T.StructField("age", T.IntegerType(), False),
     T.StructField("birthDate", T.DateType(), True),
 ])
+
+
+def person_fold_initial():
+    """The empty accumulator: no records, no ages, no name yet."""
+    return F.struct(F.lit(0).cast("long").alias("records"),
+                    F.lit(0).cast("long").alias("age_total"),
+                    F.lit(None).cast("string").alias("last_name"),
+                    F.lit(None).cast("int").alias("max_age"))
+
+
+def person_fold_step(acc, row):
+    """Add one person: count it, add its age, keep its name as the latest."""
+    return F.struct((acc["records"] + 1).alias("records"),
+                    (acc["age_total"] + row["age"].cast("long")).alias("age_total"),
+                    row["name"].alias("last_name"),
+                    F.greatest(acc["max_age"], row["age"]).alias("max_age"))
+
+
+def person_fold_merge(a, b):
+    """Join two consecutive runs: sums add, the later run's latest name wins."""
+    return F.struct((a["records"] + b["records"]).alias("records"),
+                    (a["age_total"] + b["age_total"]).alias("age_total"),
+                    F.when(b["records"] > 0, b["last_name"]).otherwise(a["last_name"])
+                    .alias("last_name"),
+                    F.greatest(a["max_age"], b["max_age"]).alias("max_age"))
+
+
+def custom_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each key's persons folded in arrival order into a structured accumulator.
+
+    The accumulator holds the number of records, the age total, the name of
+    the latest person and the greatest age; the fold is given as an
+    initializer, an aggregator and a merger of consecutive runs.
+    """
+    from keyedstreams.operators import aggregates
+    persons = ordered.arrival_order(
+        records.ok_persons(spark, data_dir, with_key=True).select(
+            "partition", "offset", "key", "timestamp", "name", "age"))
+    folded = aggregates.fold_by_key(persons, "key", "arrival", "arrival.clock", ["name", "age"],
+                                    person_fold_initial, person_fold_step, person_fold_merge)
+    return folded.select("key", "acc.records", "acc.age_total", "acc.last_name", "acc.max_age")
+
+
+# DuckDB SQL checks of the person jobs, over the decoded persons.
+COUNT_BY_KEY_SQL = f"""
+SELECT key, count(*) AS count FROM ({records.PERSON_DECODE_SQL}) p
+WHERE status = 'ok' AND key IS NOT NULL GROUP BY key
+"""
+
+PERSON_FILTER_OLDER_SQL = f"""
+SELECT "partition", "offset", key, name, age FROM ({records.PERSON_DECODE_SQL}) p
+WHERE status = 'ok' AND age >= 34
+"""
+
+PERSON_FILTER_NOT_OLDER_SQL = f"""
+SELECT "partition", "offset", key, name, age FROM ({records.PERSON_DECODE_SQL}) p
+WHERE status = 'null' OR (status = 'ok' AND age < 34)
+"""
+
+PERSON_BRANCH_BY_AGE_SQL = f"""
+SELECT "partition", "offset", key, name, age,
+  CASE WHEN age >= 34 THEN 'branch-greaterThan34' ELSE 'branch-lessThan34' END AS branch
+FROM ({records.PERSON_DECODE_SQL}) p WHERE status = 'ok'
+"""
+
+PERSON_BRANCH_BY_KEY_SQL = f"""
+SELECT "partition", "offset", key,
+  CASE WHEN key IN ('random1', 'random2') THEN 'branch-keys1-2' ELSE 'branch-keys2-4' END
+    AS branch
+FROM ({records.PERSON_DECODE_SQL}) p
+WHERE status IN ('ok', 'null') AND key IN ('random1', 'random2', 'random3', 'random4')
+"""
+

@@ -71,3 +71,64 @@ def person_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed person records: partition, offset, key and value bytes."""
     raw = topics.read_topic(spark, data_dir, PERSON_TOPIC)
     return quarantined(raw, lambda v: P.decode_person_value(v)["status"])
+
+
+# DuckDB SQL for the decoded person topic, one row per record: the same
+# status, name, age, birth instant and event-time text rules, written
+# independently with DuckDB's JSON functions.  Other checks build on it.
+DECODED_PERSONS_SQL = r"""
+WITH raw AS (
+  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", key, value, "timestamp"
+  FROM person_topic
+),
+t AS (
+  SELECT "partition", "offset", decode(key) AS key, value, "timestamp",
+         try(decode(value)) AS txt
+  FROM raw
+),
+j AS (
+  SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt::JSON) = 'OBJECT'
+                 THEN txt::JSON END AS obj
+  FROM t
+),
+f AS (
+  SELECT *, obj->>'name' AS f_name, obj->>'age' AS f_age, obj->>'birthDate' AS f_birth,
+         obj->>'timestamp' AS f_ts,
+         try_cast(obj->>'age' AS DECIMAL(38, 9)) AS age_num
+  FROM j
+),
+c AS (
+  SELECT *,
+    CASE WHEN f_age IS NULL THEN 0
+         WHEN age_num IS NOT NULL AND age_num = floor(age_num)
+              AND age_num BETWEEN -2147483648 AND 2147483647 THEN CAST(age_num AS INTEGER)
+    END AS c_age,
+    CASE WHEN f_birth IS NULL THEN NULL
+         WHEN regexp_full_match(f_birth,
+              '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})')
+              THEN try_cast(f_birth AS TIMESTAMPTZ)
+         WHEN regexp_full_match(f_birth, '[A-Z][a-z]{2} \d{1,2}, \d{4} \d{1,2}:\d{2}:\d{2} [AP]M')
+              THEN try_strptime(f_birth || ' +0000', '%b %d, %Y %I:%M:%S %p %z')
+    END AS c_birth
+  FROM f
+)
+SELECT "partition", "offset", key, "timestamp",
+  CASE WHEN value IS NULL THEN 'null'
+       WHEN txt IS NULL THEN 'malformed'
+       WHEN regexp_full_match(txt, '\s*null\s*') THEN 'null'
+       WHEN obj IS NULL THEN 'malformed'
+       WHEN c_age IS NULL THEN 'malformed'
+       WHEN f_birth IS NOT NULL AND c_birth IS NULL THEN 'malformed'
+       ELSE 'ok' END AS status,
+  f_name, c_age, c_birth, f_ts
+FROM c
+"""
+
+PERSON_DECODE_SQL = f"""
+SELECT "partition", "offset", key, status,
+  CASE WHEN status = 'ok' THEN f_name END AS name,
+  CASE WHEN status = 'ok' THEN c_age END AS age,
+  CASE WHEN status = 'ok' THEN c_birth END AS birth_date,
+  CASE WHEN status = 'ok' THEN f_ts END AS event_time_text
+FROM ({DECODED_PERSONS_SQL}) d
+"""

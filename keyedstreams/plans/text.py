@@ -75,3 +75,19 @@ def text_print_labelled(spark: SparkSession, data_dir: str, label: str = TEXT_LA
     if out_dir:
         sinks.write_lines(out, f"{out_dir}/lines")
     return out
+
+
+# DuckDB SQL checks of the text jobs.
+TEXT_PRINT_LABELLED_SQL = """
+SELECT "partition", "offset",
+  '[tweets-stream]: ' || coalesce(decode(key), 'null') || ', ' || coalesce(decode(value), 'null')
+    AS line
+FROM (SELECT DISTINCT ON ("partition", "offset") * FROM text_topic) t
+"""
+
+TEXT_LOG_EACH_RECORD_SQL = """
+SELECT "partition", "offset", decode(key) AS key, decode(value) AS value,
+  'Hello from simple stream consumer: Key: ' || coalesce(decode(key), 'null') || ' value: '
+    || coalesce(decode(value), 'null') AS line
+FROM (SELECT DISTINCT ON ("partition", "offset") * FROM text_topic) t
+"""

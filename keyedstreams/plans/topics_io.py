@@ -78,3 +78,17 @@ def next_commits(processed: DataFrame, group: str, topic: str) -> DataFrame:
         .select(F.lit(group).alias("group_id"), F.lit(topic).alias("topic"), "partition",
                 "committed_offset", F.current_timestamp().alias("commit_time"),
                 F.lit(None).cast("string").alias("metadata"))
+
+
+# DuckDB SQL check of the consumer resume.
+RESUME_FROM_COMMITTED_OFFSETS_SQL = """
+WITH resume AS (
+  SELECT "partition", arg_max(committed_offset, (commit_time, committed_offset)) AS r
+  FROM consumer_offsets WHERE group_id = 'people-reader' AND topic = 'people-json'
+  GROUP BY "partition"
+)
+SELECT t."partition", t."offset", t.key, t.value
+FROM (SELECT DISTINCT ON ("partition", "offset") * FROM person_topic) t
+LEFT JOIN resume USING ("partition")
+WHERE resume.r IS NULL OR t."offset" >= resume.r
+"""
