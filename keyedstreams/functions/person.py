@@ -19,7 +19,7 @@ their digits), and converted afterwards, so one parse serves all rules.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,40 +89,76 @@ def _is_object_text(text: Column) -> Column:
     return text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
 
 
-def decode_person_value(value: Column) -> Column:
-    """Decode a binary JSON value to ``struct<status, person>``.
+def with_person(df: DataFrame, value: str, out: str = "person") -> DataFrame:
+    """Add ``<out>_status`` and the person fields ``<out>_<field>`` from a JSON value.
 
-    ``status`` is 'null', 'ok' or 'malformed'; ``person`` is set only for ok
-    records, with the fields of ``PERSON_TYPE``.
+    The value may be binary or text.  The JSON is parsed once into a column
+    and the conversions read that column, so each record is parsed once
+    however many outputs use it.  ``status`` is 'null', 'ok' or 'malformed';
+    the person fields are set only for ok records.
     """
-    text = value.cast("string")
-    fields = person_text_fields(text)
-    person, fields_ok = person_from_fields(fields)
+    t, f = f"_{out}_text", f"_{out}_fields"
+    staged = (df.withColumn(t, F.col(value).cast("string"))
+              .withColumn(f, person_text_fields(F.col(t))))
+    staged = _with_converted(staged, f, out)
+    fields = F.col(f)
+    text = F.col(t)
     status = (
-        F.when(value.isNull(), F.lit(STATUS_NULL))
+        F.when(F.col(value).isNull(), F.lit(STATUS_NULL))
         .when(~F.is_valid_utf8(text), F.lit(STATUS_MALFORMED))
         .when(text.rlike(r"^\s*null\s*$"), F.lit(STATUS_NULL))
-        .when(fields[_CORRUPT].isNotNull() | ~_is_object_text(text),
-              F.lit(STATUS_MALFORMED))
-        .when(fields_ok, F.lit(STATUS_OK))
+        .when(fields[_CORRUPT].isNotNull() | ~_is_object_text(text), F.lit(STATUS_MALFORMED))
+        .when(F.col(f"_{out}_ok"), F.lit(STATUS_OK))
         .otherwise(F.lit(STATUS_MALFORMED)))
-    return F.struct(
-        status.alias("status"),
-        F.when(status == STATUS_OK, person).alias("person"))
+    staged = staged.withColumn(f"{out}_status", status)
+    ok = F.col(f"{out}_status") == STATUS_OK
+    return (staged
+            .withColumn(f"{out}_name", F.when(ok, fields["name"]))
+            .withColumn(f"{out}_age", F.when(ok, F.col(f"_{out}_age")))
+            .withColumn(f"{out}_birth_date", F.when(ok, F.col(f"_{out}_birth")))
+            .withColumn(f"{out}_event_time_text", F.when(ok, fields["timestamp"]))
+            .drop(t, f, f"_{out}_age", f"_{out}_birth", f"_{out}_ok", f"_{out}_num"))
+
+
+def _with_converted(staged: DataFrame, fields_col: str, out: str) -> DataFrame:
+    """Add the converted age and birth instant and whether both converted."""
+    fields = F.col(fields_col)
+    num = f"_{out}_num"
+    staged = staged.withColumn(num, fields["age"].try_cast(T.DecimalType(38, 9)))
+    number = F.col(num)
+    integral = (number.isNotNull() & (number == F.floor(number))
+                & (number >= F.lit(_INT_MIN)) & (number <= F.lit(_INT_MAX)))
+    age_text = fields["age"]
+    birth_text = fields["birthDate"]
+    birth = F.coalesce(times.parse_iso_instant(birth_text), times.parse_us_date(birth_text))
+    staged = (staged
+              .withColumn(f"_{out}_age", F.when(age_text.isNull(), F.lit(0))
+                          .when(integral, number.cast("int")))
+              .withColumn(f"_{out}_birth", birth))
+    ok = ((age_text.isNull() | integral)
+          & (birth_text.isNull() | F.col(f"_{out}_birth").isNotNull()))
+    return staged.withColumn(f"_{out}_ok", ok)
 
 
-def decode_side(side_text: Column) -> tuple[Column, Column]:
-    """(person or null, ok) for one side of a pair, given its JSON text.
+def with_side(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``<out>`` (a person struct or null) and ``<out>_ok`` for one pair side.
 
     A missing or null side is a null person and is fine; a side that is not
     an object, or whose fields do not convert, is not.
     """
-    fields = F.from_json(side_text, _PERSON_TEXT_SCHEMA, _json_options())
-    person, fields_ok = person_from_fields(fields)
-    present = side_text.isNotNull()
-    ok = (~present) | (fields[_CORRUPT].isNull() & _is_object_text(side_text)
-                       & fields_ok)
-    return F.when(present & ok, person), ok
+    f = f"_{out}_fields"
+    staged = df.withColumn(f, F.from_json(F.col(text), _PERSON_TEXT_SCHEMA, _json_options()))
+    staged = _with_converted(staged, f, out)
+    fields = F.col(f)
+    present = F.col(text).isNotNull()
+    ok = (~present) | (fields[_CORRUPT].isNull() & _is_object_text(F.col(text))
+                       & F.col(f"_{out}_ok"))
+    person = F.struct(fields["name"].alias("name"), F.col(f"_{out}_age").alias("age"),
+                      F.col(f"_{out}_birth").alias("birth_date"),
+                      fields["timestamp"].alias("event_time_text"))
+    return (staged.withColumn(f"{out}_valid", ok)
+            .withColumn(out, F.when(present & F.col(f"{out}_valid"), person))
+            .drop(f, f"_{out}_age", f"_{out}_birth", f"_{out}_ok", f"_{out}_num"))
 
 
 def encode_person_json(name: Column, age: Column, birth_date: Column,

@@ -20,10 +20,10 @@ def decode_person_topic(raw: DataFrame, mode: str = "permissive") -> DataFrame:
     ``mode`` is 'permissive' (mark malformed rows), 'drop' (leave them out)
     or 'fail' (stop at the first malformed row).
     """
-    decoded = raw.select(
-        "partition", "offset", topics.utf8_text("key").alias("key"), "timestamp",
-        P.decode_person_value(F.col("value")).alias("_d"))
-    status = F.col("_d.status")
+    decoded = P.with_person(raw.select(
+        "partition", "offset", topics.utf8_text("key").alias("key"), "timestamp", "value"),
+        "value", "p")
+    status = F.col("p_status")
     if mode == "fail":
         status = F.when(
             status == P.STATUS_MALFORMED,
@@ -32,10 +32,10 @@ def decode_person_topic(raw: DataFrame, mode: str = "permissive") -> DataFrame:
                 F.col("partition"), F.col("offset")))).otherwise(status)
     out = decoded.select(
         "partition", "offset", "key", "timestamp", status.alias("status"),
-        F.col("_d.person.name").alias("name"),
-        F.col("_d.person.age").alias("age"),
-        F.col("_d.person.birth_date").alias("birth_date"),
-        F.col("_d.person.event_time_text").alias("event_time_text"))
+        F.col("p_name").alias("name"),
+        F.col("p_age").alias("age"),
+        F.col("p_birth_date").alias("birth_date"),
+        F.col("p_event_time_text").alias("event_time_text"))
     if mode == "drop":
         out = out.filter(F.col("status") != P.STATUS_MALFORMED)
     return out
@@ -58,19 +58,18 @@ def ok_persons(spark: SparkSession, data_dir: str, with_key: bool = False) -> Da
     return rows.filter(F.col("key").isNotNull()) if with_key else rows
 
 
-def quarantined(raw: DataFrame, status_of) -> DataFrame:
+def quarantined(rows: DataFrame, status: str) -> DataFrame:
     """Rows whose status is not ok or null, with their raw bytes and position."""
     return topics.distinct_records(
-        raw.select("partition", "offset", "key", "value",
-                   status_of(F.col("value")).alias("status"))
-        .filter(~F.col("status").isin(P.STATUS_OK, P.STATUS_NULL)),
+        rows.filter(~F.col(status).isin(P.STATUS_OK, P.STATUS_NULL))
+        .select("partition", "offset", "key", "value", F.col(status).alias("status")),
         ["partition", "offset"])
 
 
 def person_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed person records: partition, offset, key and value bytes."""
     raw = topics.read_topic(spark, data_dir, PERSON_TOPIC)
-    return quarantined(raw, lambda v: P.decode_person_value(v)["status"])
+    return quarantined(P.with_person(raw, "value", "p"), "p_status")
 
 
 # DuckDB SQL for the decoded person topic, one row per record: the same

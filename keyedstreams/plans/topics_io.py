@@ -27,10 +27,10 @@ def write_intermediate(spark: SparkSession, data_dir: str, path: str) -> None:
 def read_intermediate(spark: SparkSession, path: str) -> DataFrame:
     """Read the intermediate topic back and decode it again."""
     raw = spark.read.parquet(path)
-    decoded = raw.select("partition", "offset", topics.utf8_text("key").alias("key"),
-                         P.decode_person_value(F.col("value")).alias("_d"))
-    return decoded.select("partition", "offset", "key", F.col("_d.person.name").alias("name"),
-                          F.col("_d.person.age").alias("age"))
+    decoded = P.with_person(raw.select("partition", "offset", topics.utf8_text("key").alias("key"),
+                                       "value"), "value", "p")
+    return decoded.select("partition", "offset", "key", F.col("p_name").alias("name"),
+                          F.col("p_age").alias("age"))
 
 
 def through_topic_roundtrip(spark: SparkSession, data_dir: str,

@@ -31,7 +31,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a landed topic table with its fixed schema; nothing is inferred."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(table_path(data_dir, name))
+    return spread(spark.read.schema(TOPIC_SCHEMA).parquet(table_path(data_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer splits than cores.
+
+    Decoding is CPU work per record; a table landed as a few large row groups
+    would otherwise be decoded by a few tasks.  A scan with enough splits,
+    as any large landing has, is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -58,18 +58,16 @@ def run_person_decode(spark: SparkSession, source_dir: str, out_dir: str,
     raw = topics.read_topic_stream(spark, source_dir, max_files)
     decoded = raw.select("partition", "offset", "key", "value").dropDuplicates(
         ["partition", "offset"])
-    staged = decoded.select(
+    staged = P.with_person(decoded.select(
         "partition", "offset", F.col("key").alias("raw_key"), F.col("value").alias("raw_value"),
-        topics.utf8_text("key").alias("key"),
-        P.decode_person_value(F.col("value")).alias("_d"))
+        topics.utf8_text("key").alias("key"), "value"), "value", "p")
 
     def split(batch: DataFrame) -> dict[str, DataFrame]:
-        ok = batch.select("partition", "offset", "key", F.col("_d.status").alias("status"),
-                          F.col("_d.person.name").alias("name"),
-                          F.col("_d.person.age").alias("age"),
-                          F.col("_d.person.birth_date").alias("birth_date"),
-                          F.col("_d.person.event_time_text").alias("event_time_text"))
-        bad = batch.filter(F.col("_d.status") == P.STATUS_MALFORMED).select(
+        ok = batch.select("partition", "offset", "key", F.col("p_status").alias("status"),
+                          F.col("p_name").alias("name"), F.col("p_age").alias("age"),
+                          F.col("p_birth_date").alias("birth_date"),
+                          F.col("p_event_time_text").alias("event_time_text"))
+        bad = batch.filter(F.col("p_status") == P.STATUS_MALFORMED).select(
             "partition", "offset", F.col("raw_key").alias("key"),
             F.col("raw_value").alias("value"))
         return {"decoded": ok, "quarantine": bad}
