@@ -13,6 +13,11 @@ order into blocks (offset ranges or time buckets):
 The join back uses the same ``(group, block)`` clustering as the final
 window, so the big side is shuffled once.  Adaptive execution may turn the
 join into a broadcast when the block table is measured small at run time.
+
+The input is read twice (for the block table and for the rows), so it is
+first checkpointed to the session's checkpoint folder: a chain of these
+operators then costs one pass per step instead of doubling the work of
+everything upstream at every step.
 """
 
 from __future__ import annotations
@@ -22,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyedstreams.session import work_dir
+
 # Offsets per block for orders inside a topic partition.
 OFFSET_BLOCK = 1 << 16
 # Milliseconds per block for orders in event or record time.
@@ -42,6 +49,19 @@ def time_block(ts: Column | str, size_ms: int = TIME_BLOCK_MS) -> Column:
     return F.floor(F.unix_millis(c) / F.lit(size_ms)).cast("long")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a batch frame with a reliable checkpoint.
+
+    The data goes to the session's checkpoint folder (see
+    ``keyedstreams.session.work_dir``), which survives the loss of any
+    executor.  Streaming frames are returned as they are.
+    """
+    if df.isStreaming:
+        return df
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _combine(fn: str, before: Column, within: Column) -> Column:
     if fn == "sum":
         return F.coalesce(before, F.lit(0)) + F.coalesce(within, F.lit(0))
@@ -63,7 +83,7 @@ def running_aggregate(df: DataFrame, group: Sequence[str], block: str,
     agg = _AGGS[fn]
     val = F.col(value) if isinstance(value, str) else value
     group = list(group)
-    staged = df.withColumn("_ra_value", val)
+    staged = materialize(df.withColumn("_ra_value", val))
     blocks = staged.groupBy(*group, block).agg(agg("_ra_value").alias("_ra_block"))
     earlier_blocks = Window.partitionBy(*group).orderBy(block).rowsBetween(
         Window.unboundedPreceding, -1)

@@ -12,6 +12,14 @@ from keyedstreams.plans import event_time, windows as W
 SECOND = 1000
 
 
+def _with_arrival(clocked):
+    """Arrival order from the partition clock already computed as ``st_ms``."""
+    return (clocked.withColumn("arrival", F.struct(F.col("st_ms").alias("clock"),
+                                                   F.col("partition").alias("partition"),
+                                                   F.col("offset").alias("offset")))
+            .withColumn("_clock_ts", F.timestamp_millis("st_ms")))
+
+
 def suppressed_tumbling_count(spark: SparkSession, data_dir: str, size_s: int = 10,
                               grace_s: int = 5, hold_s: int = 15) -> DataFrame:
     """First-branch counts in 10 s windows with 5 s grace, released once per 15 s hold.
@@ -27,10 +35,9 @@ def suppressed_tumbling_count(spark: SparkSession, data_dir: str, size_s: int =
     counted = assigned.select("partition", "offset", "key", "ms", "window_start_ms",
                               "event_time")
     clocked = ordered.partition_clock(counted, "ms", "st_ms")
-    arrival = ordered.arrival_order(clocked.withColumn("timestamp", F.col("event_time")))
     with_counts = ordered.running_count_by_key(
-        arrival.withColumn("_gk", F.struct("key", "window_start_ms")), "_gk", "arrival",
-        "arrival.clock", "count").drop("_gk")
+        _with_arrival(clocked).withColumn("_gk", F.struct("key", "window_start_ms")), "_gk",
+        "arrival", "_clock_ts", "count").drop("_gk")
     emissions = suppress.suppress(with_counts, clocked.select("partition", "offset", "st_ms"),
                                   ["key", "window_start_ms"], hold_s * SECOND)
     return windows.with_bounds(emissions, size_ms).select(
@@ -44,9 +51,8 @@ def suppressed_key_count(spark: SparkSession, data_dir: str, hold_ms: int = 5) -
         (F.col("status") == P.STATUS_OK) & F.col("key").isNotNull()).withColumn(
         "ms", F.unix_millis("event_time"))
     clocked = ordered.partition_clock(timed, "ms", "st_ms")
-    arrival = ordered.arrival_order(clocked.withColumn("timestamp", F.col("event_time")))
-    with_counts = ordered.running_count_by_key(arrival, "key", "arrival", "arrival.clock",
-                                               "count")
+    with_counts = ordered.running_count_by_key(_with_arrival(clocked), "key", "arrival",
+                                               "_clock_ts", "count")
     emissions = suppress.suppress(with_counts, clocked.select("partition", "offset", "st_ms"),
                                   ["key"], hold_ms)
     return emissions.select("key", "count",
