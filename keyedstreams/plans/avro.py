@@ -94,10 +94,12 @@ def avro_topic_decode(spark: SparkSession, data_dir: str,
     With ``out_dir``, records that are not ok are written with their raw
     bytes to ``out_dir/quarantine``.
     """
-    raw = topics.distinct_records(
-        topics.read_topic(spark, data_dir, AVRO_TOPIC).select(
-            "partition", "offset", "timestamp", "key", "value"), ["partition", "offset"])
-    decoded = decode_avro_topic(raw, writer_schemas(spark, data_dir))
+    raw = topics.read_topic(spark, data_dir, AVRO_TOPIC).select(
+        "partition", "offset", "timestamp", "key", "value")
+    # Copies are removed after decoding: the aggregate keeps filters on the
+    # status from being pushed into the decoding loop and evaluating it again.
+    decoded = topics.distinct_records(decode_avro_topic(raw, writer_schemas(spark, data_dir)),
+                                      ["partition", "offset"])
     if out_dir:
         sinks.write_topic(decoded.filter(~F.col("status").isin(P.STATUS_OK, P.STATUS_NULL))
                           .select("partition", "offset", "key", "value", "status"),
