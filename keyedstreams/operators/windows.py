@@ -158,3 +158,8 @@ def sliding_counts(df: DataFrame, key: str, ms: str, diff_ms: int,
                             (F.col("_chi") - F.col("_ct")).alias("count")).filter(
         F.col("count") > 0)
     return ending.unionByName(after).dropDuplicates([key, "window_end_ms"])
+
+
+def unwindow(df: DataFrame) -> DataFrame:
+    """Replace a windowed key by the plain key: drop the window bounds, keep every row."""
+    return df.drop("window_start", "window_end", "window_start_ms", "window_end_ms")

@@ -46,3 +46,17 @@ def read_avro(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+def for_each(df: DataFrame, action) -> None:
+    """Run a terminal action on every record, partition by partition.
+
+    Tasks can be retried, so the action should be safe to repeat for a
+    record (write keyed by the record id, for instance).  For a stream, use
+    ``df.writeStream.foreach(action)``.
+    """
+    def run(rows):
+        for row in rows:
+            action(row)
+
+    df.foreachPartition(run)

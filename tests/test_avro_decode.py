@@ -50,7 +50,7 @@ def _read(buf: bytes, pos: int, typ):
     raise ValueError(typ)
 
 
-def reference(value: bytes | None, schemas: dict[int, dict]):
+def python_reader(value: bytes | None, schemas: dict[int, dict]):
     if value is None:
         return None, "null", None, None, None
     if len(value) < 5 or value[0] != 0:
@@ -75,7 +75,7 @@ def test_matches_python_reader(spark, sf01):
     rows = pq.read_table(os.path.join(sf01, "avro_topic.parquet")).to_pylist()
     expected = {}
     for r in rows:
-        expected[(r["partition"], r["offset"])] = reference(r["value"], schemas)
+        expected[(r["partition"], r["offset"])] = python_reader(r["value"], schemas)
     got = {(r.partition, r.offset): (r.schema_id, r.status, r.name, r.age, r.birth_date)
            for r in avro.avro_topic_decode(spark, sf01).collect()}
     assert got == expected

@@ -262,3 +262,15 @@ def test_store_restore_rules(spark, topic):
            for r in tables.store_restore_from_changelog(spark, d).collect()}
     assert got == {"k2": (True, "l", 0, 0), "k3": (False, None, None, 0),
                    "k4": (False, None, None, 1)}
+
+
+def test_for_each_and_unwindow(spark, topic, scratch):
+    from keyedstreams.operators import windows as OW
+    from keyedstreams.sources import sinks
+    d = topic(event_rows([("random1", t) for t in F4_TIMES]))
+    counts = windows.tumbling_count_hot_keys(spark, d)
+    plain = OW.unwindow(counts)
+    assert plain.columns == ["key", "count"] and plain.count() == 2
+    seen = spark.sparkContext.accumulator(0)
+    sinks.for_each(counts, lambda row: seen.add(row["count"]))
+    assert seen.value == len(F4_TIMES)
