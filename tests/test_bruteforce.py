@@ -142,3 +142,100 @@ def test_changelog_ends_at_counts(spark, sf001):
     counts = persons.count_by_key(spark, sf001)
     assert last.join(counts, "key").filter(F.col("c") != F.col("count")).count() == 0
     assert last.count() == counts.count()
+
+
+def test_latest_pair(spark, sf001, decoded):
+    w = 3600 * 1000
+    rows = join_input(decoded)
+    by_id = {(r["partition"], r["offset"]): r for r in rows}
+    clock = {}
+    for part in B.by_partition(rows).values():
+        st = None
+        for r in part:
+            st = r["ms"] if st is None else max(st, r["ms"])
+            clock[(r["partition"], r["offset"])] = st
+
+    def arrival(i):
+        return (clock[i], i[0], i[1])
+
+    best = {}
+    for li, ri in B.join_pairs(rows, w, 24 * 3600 * 1000):
+        later, other = (li, ri) if arrival(li) > arrival(ri) else (ri, li)
+        rank = (arrival(later), by_id[other]["ms"], other[1])
+        key = by_id[li]["key"]
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, li, ri)
+    expected = {k: (li, ri) for k, (_, li, ri) in best.items()}
+    got = {r.key: ((r.left_partition, r.left_offset), (r.right_partition, r.right_offset))
+           for r in joins.latest_pairs(joins.pairs(spark, sf001, w)).collect()}
+    assert got == expected
+
+
+def test_age_history(spark, sf001, decoded):
+    persons_ = [r for r in decoded if r["status"] == "ok"]
+    expected = set()
+    for part in B.by_partition(persons_).values():
+        for n, r in enumerate(part):
+            window = part[max(0, n - 9):n + 1]
+            for pos, x in enumerate(window, start=1):
+                expected.add((r["partition"], r["offset"], pos, x["age"]))
+    got = {(r.partition, r.offset, r.position, r.age)
+           for r in persons.person_age_history(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_running_count(spark, sf001, decoded):
+    rows = [r for r in decoded if r["status"] == "ok" and r["key"] is not None]
+    parts = {}
+    for r in rows:
+        parts.setdefault(r["key"], set()).add(r["partition"])
+    expected, seen = {}, {}
+    for r in sorted(rows, key=lambda r: (r["partition"], r["offset"])):
+        seen[r["key"]] = seen.get(r["key"], 0) + 1
+        if len(parts[r["key"]]) == 1:
+            expected[(r["partition"], r["offset"])] = seen[r["key"]]
+    got = {(r.partition, r.offset): r["count"]
+           for r in persons.changelog_running_count(spark, sf001).collect()
+           if (r.partition, r.offset) in expected}
+    assert got == expected
+
+
+def test_tumbling_double(spark, sf001, decoded):
+    rows = [{"partition": r["partition"], "offset": r["offset"], "key": r["key"],
+             "ms": to_ms(r["timestamp"])}
+            for r in decoded if r["status"] == "ok" and r["key"] is not None]
+    expected = {k: float(v) for k, v in B.windowed(rows, 30_000, 30_000, 0).items()}
+    got = {(r.key, to_ms(r.window_start)): r.value
+           for r in windows.tumbling_double_count(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_enrich_with_store(spark, sf001, decoded):
+    from keyedstreams.plans import tables
+    store = spark.read.parquet(f"{sf001}/store_changelog.parquet").dropDuplicates(
+        ["partition", "offset"]).collect()
+    import json
+    updates = {}
+    for u in store:
+        if u.key is None:
+            continue
+        updates.setdefault(u.key.decode(), []).append(u)
+    expected = set()
+    for r in decoded:
+        if r["status"] != "ok" or r["key"] is None:
+            continue
+        cands = [u for u in updates.get(r["key"], []) if u.timestamp <= r["timestamp"]]
+        if not cands:
+            continue
+        u = max(cands, key=lambda u: (u.timestamp, u.offset, u.partition))
+        if u.value is None:
+            continue
+        try:
+            entry = json.loads(u.value.decode())["aggregateMap"].get(r["key"])
+        except (ValueError, AttributeError, TypeError, KeyError):
+            continue
+        if entry is None:
+            continue
+        expected.add((r["partition"], r["offset"]))
+    got = {(r.partition, r.offset) for r in tables.enrich_with_store(spark, sf001).collect()}
+    assert got == expected
