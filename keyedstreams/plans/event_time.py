@@ -46,11 +46,15 @@ def assign_event_time(rows: DataFrame) -> DataFrame:
 
 
 def timed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Persons and null records with their event time, plus status, name and age."""
+    """Persons and null records with their event time and status.
+
+    Only the columns the event-time jobs use are kept, because the clock step
+    checkpoints its input whole.
+    """
     rows = records.person_rows(spark, data_dir).filter(
         F.col("status").isin(P.STATUS_OK, P.STATUS_NULL))
-    return assign_event_time(rows.select("partition", "offset", "key", "status", "name",
-                                         "age", "event_time_text"))
+    return assign_event_time(rows.select("partition", "offset", "key", "status",
+                                         "event_time_text")).drop("event_time_text")
 
 
 def event_time_assign(spark: SparkSession, data_dir: str) -> DataFrame:

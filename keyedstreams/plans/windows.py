@@ -21,7 +21,8 @@ FIRST_KEY_BRANCH = persons.KEY_BRANCHES[0][1]
 def first_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timed persons of the first key branch, with ``ms`` and ``stream_ms``."""
     timed = event_time.timed_rows(spark, data_dir).filter(
-        (F.col("status") == P.STATUS_OK) & F.col("key").isin(*FIRST_KEY_BRANCH))
+        (F.col("status") == P.STATUS_OK) & F.col("key").isin(*FIRST_KEY_BRANCH)).select(
+        "partition", "offset", "key", "event_time")
     clocked = ordered.partition_clock(timed, "event_time", "stream_time")
     return (clocked.withColumn("ms", F.unix_millis("event_time"))
             .withColumn("stream_ms", F.unix_millis("stream_time")))
