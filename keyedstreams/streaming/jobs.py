@@ -444,3 +444,15 @@ def read_latest_pair_store(spark: SparkSession, out_dir: str) -> DataFrame:
 def lookup_latest_pair(spark: SparkSession, out_dir: str, key: str) -> DataFrame:
     """The latest pair of one key, as of the batches written so far."""
     return read_latest_pair_store(spark, out_dir).filter(F.col("key") == key)
+
+
+def compact_latest_pair_store(spark: SparkSession, out_dir: str, path: str) -> DataFrame:
+    """Write the store's current content once, keyed by key, and return it.
+
+    Readers of a compacted store read one row per key instead of merging
+    every batch's updates; the batch folders can then be retired by whoever
+    owns them.
+    """
+    from keyedstreams.plans.tables import write_store
+    write_store(read_latest_pair_store(spark, out_dir), path)
+    return spark.read.parquet(path)
