@@ -239,3 +239,14 @@ def test_enrich_with_store(spark, sf001, decoded):
         expected.add((r["partition"], r["offset"]))
     got = {(r.partition, r.offset) for r in tables.enrich_with_store(spark, sf001).collect()}
     assert got == expected
+
+
+def test_latest_pair_through_json_topic(spark, sf001, scratch):
+    direct = joins.latest_pairs(joins.pairs(spark, sf001, 3600 * 1000))
+    cols = direct.columns
+    via_topic = joins.join_latest_pair_10s(spark, sf001, window_s=3600)
+    landed = joins.join_latest_pair_10s(spark, sf001, window_s=3600, out_dir=scratch)
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.select(*cols).collect())
+    assert rows(via_topic) == rows(direct) == rows(landed)
