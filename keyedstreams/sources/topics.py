@@ -41,10 +41,12 @@ def spread(df: DataFrame) -> DataFrame:
     would otherwise be decoded by a few tasks.  A scan with enough splits,
     as any large landing has, is returned unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
