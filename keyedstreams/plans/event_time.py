@@ -69,3 +69,34 @@ def event_time_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("status").isin(P.STATUS_OK, P.STATUS_NULL))
     return classify_event_time(rows).filter(F.col("time_error")).select(
         "partition", "offset", "key", "event_time_text")
+
+
+# DuckDB SQL for event times, from the definition: payload instants, else the
+# largest payload time of earlier kept records of the partition.
+EVENT_TIMES_SQL = f"""
+WITH r AS (
+  SELECT "partition", "offset", key, status, f_ts AS t
+  FROM ({records.DECODED_PERSONS_SQL}) d WHERE status IN ('ok', 'null')
+),
+c AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(t, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?Z')
+         THEN epoch_us(CAST(t AS TIMESTAMPTZ)) // 1000 END AS pay,
+    t IS NOT NULL AND NOT regexp_full_match(t,
+      '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?Z') AS err
+  FROM r
+),
+k AS (
+  SELECT *, max(pay) OVER (PARTITION BY "partition" ORDER BY "offset"
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+  FROM c WHERE NOT err
+)
+SELECT "partition", "offset", key, status, coalesce(pay, clock) AS ems,
+  CASE WHEN pay IS NOT NULL THEN 'payload' ELSE 'clock' END AS source
+FROM k WHERE coalesce(pay, clock) IS NOT NULL
+"""
+
+EVENT_TIME_ASSIGN_SQL = f"""
+SELECT "partition", "offset", key, make_timestamp(ems * 1000) AS event_time, source
+FROM ({EVENT_TIMES_SQL}) e
+"""

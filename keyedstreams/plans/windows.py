@@ -84,3 +84,21 @@ def tumbling_double_count(spark: SparkSession, data_dir: str, size_s: int = 30)
     counts = windows.windowed_counts(staged, "key", "ms", "stream_ms", size_s * SECOND)
     return counts.select("key", "window_start", "window_end",
                          (F.lit(0.0) + F.col("count").cast("double")).alias("value"))
+
+
+# DuckDB SQL for the first-branch tumbling count with per-window grace.
+TUMBLING_COUNT_HOT_KEYS_SQL = f"""
+WITH b AS (
+  SELECT * FROM ({event_time.EVENT_TIMES_SQL}) e
+  WHERE status = 'ok' AND key IN ('random1', 'random2')
+),
+s AS (
+  SELECT *, max(ems) OVER (PARTITION BY "partition" ORDER BY "offset"
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stream
+  FROM b
+),
+w AS (SELECT key, ems - ((ems % 30000) + 30000) % 30000 AS s, stream FROM s)
+SELECT key, make_timestamp(s * 1000) AS window_start,
+  make_timestamp((s + 30000) * 1000) AS window_end, count(*) AS count
+FROM w WHERE s + 40000 > stream GROUP BY key, s
+"""
