@@ -102,3 +102,42 @@ SELECT key, make_timestamp(s * 1000) AS window_start,
   make_timestamp((s + 30000) * 1000) AS window_end, count(*) AS count
 FROM w WHERE s + 40000 > stream GROUP BY key, s
 """
+
+
+# DuckDB SQL for first-branch sessions: times at most 5 s apart share one.
+SESSION_COUNT_HOT_KEYS_SQL = f"""
+WITH b AS (
+  SELECT key, ems FROM ({event_time.EVENT_TIMES_SQL}) e
+  WHERE status = 'ok' AND key IN ('random1', 'random2')
+),
+n AS (
+  SELECT key, ems, CASE WHEN ems - lag(ems) OVER (PARTITION BY key ORDER BY ems) <= 5000
+                        THEN 0 ELSE 1 END AS new FROM b
+),
+s AS (SELECT key, ems, sum(new) OVER (PARTITION BY key ORDER BY ems, new DESC
+                                      ROWS UNBOUNDED PRECEDING) AS sid FROM n)
+SELECT key, make_timestamp(min(ems) * 1000) AS window_start,
+  make_timestamp(max(ems) * 1000) AS window_end, count(*) AS count
+FROM s GROUP BY key, sid
+"""
+
+# DuckDB SQL for first-branch sliding windows of 10 s, both ends inclusive.
+SLIDING_COUNT_HOT_KEYS_SQL = f"""
+WITH b AS (
+  SELECT key, ems FROM ({event_time.EVENT_TIMES_SQL}) e
+  WHERE status = 'ok' AND key IN ('random1', 'random2')
+),
+ends AS (
+  SELECT DISTINCT key, ems AS e FROM b
+  UNION
+  SELECT DISTINCT key, ems + 10001 AS e FROM b
+),
+c AS (
+  SELECT ends.key, ends.e, count(b.ems) AS n
+  FROM ends LEFT JOIN b ON b.key = ends.key AND b.ems BETWEEN ends.e - 10000 AND ends.e
+  GROUP BY ends.key, ends.e
+)
+SELECT key, make_timestamp((e - 10000) * 1000) AS window_start,
+  make_timestamp(e * 1000) AS window_end, n AS count
+FROM c WHERE n > 0
+"""
