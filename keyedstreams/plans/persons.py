@@ -353,3 +353,13 @@ FROM ({records.PERSON_DECODE_SQL}) p
 WHERE status IN ('ok', 'null') AND key IN ('random1', 'random2', 'random3', 'random4')
 """
 
+
+PERSON_AGE_HISTORY_SQL = f"""
+WITH p AS (
+  SELECT "partition", "offset", key, c_age AS age,
+         row_number() OVER (PARTITION BY "partition" ORDER BY "offset") AS n
+  FROM ({records.DECODED_PERSONS_SQL}) d WHERE status = 'ok'
+)
+SELECT a."partition", a."offset", a.key, b.n - greatest(1, a.n - 9) + 1 AS position, b.age
+FROM p a JOIN p b ON a."partition" = b."partition" AND b.n BETWEEN greatest(1, a.n - 9) AND a.n
+"""

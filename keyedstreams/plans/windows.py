@@ -141,3 +141,30 @@ SELECT key, make_timestamp((e - 10000) * 1000) AS window_start,
   make_timestamp(e * 1000) AS window_end, n AS count
 FROM c WHERE n > 0
 """
+
+
+_BRANCH_STREAM_SQL = f"""
+SELECT *, max(ems) OVER (PARTITION BY "partition" ORDER BY "offset"
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stream
+FROM ({event_time.EVENT_TIMES_SQL}) e
+WHERE status = 'ok' AND key IN ('random1', 'random2')
+"""
+
+# DuckDB SQL for first-branch hopping windows: 30 s every 10 s, 10 s grace per window.
+HOPPING_COUNT_HOT_KEYS_SQL = f"""
+WITH w AS (
+  SELECT key, stream, ems - ((ems % 10000) + 10000) % 10000 - k * 10000 AS s
+  FROM ({_BRANCH_STREAM_SQL}) b, (VALUES (0), (1), (2)) AS shifts(k)
+)
+SELECT key, make_timestamp(s * 1000) AS window_start,
+  make_timestamp((s + 30000) * 1000) AS window_end, count(*) AS count
+FROM w WHERE s + 40000 > stream GROUP BY key, s
+"""
+
+# DuckDB SQL for the records left out of their 30 s window after 10 s of grace.
+LATE_RECORD_REPORT_SQL = f"""
+WITH w AS (SELECT *, ems - ((ems % 30000) + 30000) % 30000 AS s FROM ({_BRANCH_STREAM_SQL}) b)
+SELECT "partition", "offset", key, make_timestamp(ems * 1000) AS event_time,
+  make_timestamp(s * 1000) AS window_start, make_timestamp(stream * 1000) AS stream_time
+FROM w WHERE s + 40000 <= stream
+"""
