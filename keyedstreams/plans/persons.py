@@ -363,3 +363,27 @@ WITH p AS (
 SELECT a."partition", a."offset", a.key, b.n - greatest(1, a.n - 9) + 1 AS position, b.age
 FROM p a JOIN p b ON a."partition" = b."partition" AND b.n BETWEEN greatest(1, a.n - 9) AND a.n
 """
+
+PERSON_PRINT_LABELLED_SQL = f"""
+SELECT "partition", "offset",
+  '[SimplePojoObject-stream]: ' || coalesce(key, 'null') || ', ' ||
+  CASE WHEN status = 'null' THEN 'null' ELSE
+    '{{ name=''' || coalesce(f_name, 'null') || ''', age=''' || CAST(c_age AS VARCHAR) ||
+    ''', birthDate=''' || coalesce(strftime(c_birth, '%a %b %d %H:%M:%S UTC %Y'), 'null') ||
+    ''', timestamp=''' || coalesce(f_ts, 'null') || '''}}' END AS line
+FROM ({records.DECODED_PERSONS_SQL}) d WHERE status <> 'malformed'
+"""
+
+PERSON_BRANCH_RESHAPE_SQL = f"""
+SELECT "partition", "offset",
+  CASE WHEN c_age >= 34 THEN coalesce(key, 'null') || '-' || CAST(c_age AS VARCHAR) ELSE key END
+    AS key,
+  f_name AS name, CASE WHEN c_age >= 34 THEN c_age ELSE c_age + 1 END AS age,
+  CASE WHEN c_age >= 34 THEN 'branch-greaterThan34' ELSE 'branch-lessThan34' END AS branch
+FROM ({records.DECODED_PERSONS_SQL}) d WHERE status = 'ok'
+"""
+
+REDUCE_BY_KEY_SQL = f"""
+SELECT key, sum(c_age) AS age_total, count(*) AS records
+FROM ({records.DECODED_PERSONS_SQL}) d WHERE status = 'ok' AND key IS NOT NULL GROUP BY key
+"""
