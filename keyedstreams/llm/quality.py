@@ -30,7 +30,7 @@ def find_features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, int]:
     text = np.repeat(np.arange(len(texts)), np.diff(starts))
     at = np.flatnonzero(points)
     following = np.append(points[1:], 0)
-    third = np.append(points[2:], [0, 0])[:len(points)]
+    third = np.where(following, np.append(points[2:], [0, 0])[:len(points)], 0)
     edges = np.flatnonzero(np.diff(points > 32, prepend=False, append=False))
     words = span_hashes(points, edges[::2], edges[1::2])
     of = text[edges[::2]]
