@@ -13,8 +13,9 @@ position, so the expression has the same size whatever the schema length,
 and everything runs in the JVM with no Python in the path.
 
 Supported types: null, boolean, int, long, string, bytes, unions of those,
-and the ``date`` logical type on int.  Other schemas are rejected when the
-plan is built.
+and the ``date`` logical type on int.  The steps of each schema are rows of a
+table that frames are joined with, so the expression doesn't grow with the
+registry; a schema of other types has no steps.
 """
 
 from __future__ import annotations
@@ -80,15 +81,22 @@ def field_plan(schema_text: str) -> list[dict]:
     return plan
 
 
-def _steps_sql(plan: list[dict]) -> str:
+#: The steps of a schema, and by field name its place, type code and logical type.
+READING_TYPE = ("struct<steps:array<struct<step:int,union:boolean,codes:array<int>>>,"
+                "fields:map<string,struct<place:int,code:int,logical:string>>>")
+
+
+def reading_plan(schema_text: str | None) -> tuple | None:
+    """How to read records of a schema; null if it has types that aren't supported."""
+    try:
+        plan = field_plan(schema_text or "null")
+    except (NotImplementedError, ValueError, KeyError):
+        return None
     steps = []
     for f in plan:
-        codes = ", ".join(str(c) for c in f["codes"])
-        steps.append(f"named_struct('step', {_STEP_PICK}, 'union', {str(f['union']).lower()}, "
-                     f"'codes', array({codes}))")
-        steps.append(f"named_struct('step', {_STEP_VARINT}, 'union', false, 'codes', array(0))")
-        steps.append(f"named_struct('step', {_STEP_TAKE}, 'union', false, 'codes', array(0))")
-    return f"array({', '.join(steps)})"
+        steps += [(_STEP_PICK, f["union"], f["codes"]), (_STEP_VARINT, False, [0]),
+                  (_STEP_TAKE, False, [0])]
+    return steps, {f["name"]: (i, max(f["codes"]), f["logical"]) for i, f in enumerate(plan)}
 
 
 def _byte(v: str, pos: str) -> str:
@@ -152,52 +160,29 @@ def _decode_loop_sql(v: str, steps: str) -> str:
     return f"aggregate({steps}, {init}, (s, o) -> {body})"
 
 
-def decoded_fields(state: Column, value: Column, schema_id: Column, writer_schemas: dict[int, str],
-                   fields: dict[str, str]) -> dict[str, Column]:
-    """Typed output columns and ``ok`` from the decoding loop's final state."""
-    plans = {sid: field_plan(text) for sid, text in writer_schemas.items()}
-    exact = state["ok"] & (state["pos"] == F.octet_length(value) + 1)
-    ok_checks = None
+def decode_loop(value_col: str, steps_col: str) -> Column:
+    """The decoding loop over the frame in ``value_col`` by the steps in ``steps_col``."""
+    return F.expr(_decode_loop_sql(value_col, steps_col))
+
+
+def decoded_fields(state: Column, value: Column, places: Column,
+                   fields: dict[str, tuple[str, str]]) -> dict[str, Column]:
+    """Output columns and ``ok`` from the decoding loop's final state.
+
+    ``fields`` gives each output's field name in the record and its type, one of
+    string, int, bigint and date.  A field that the schema lacks is null.
+    """
+    ok = state["ok"] & (state["pos"] == F.octet_length(value) + 1)
     outputs: dict[str, Column] = {}
-    for name, source in fields.items():
-        expr = None
-        for sid, plan in sorted(plans.items()):
-            idx = next((i for i, f in enumerate(plan) if f["name"] == source), None)
-            if idx is None:
-                continue
-            f = plan[idx]
-            slot = state["vals"][idx]
-            codes = set(f["codes"]) - {0}
-            if codes <= {4}:
-                typed = slot["s"].cast("string")
-                check = slot["isnull"] | F.is_valid_utf8(typed)
-            elif codes <= {2}:
-                typed = slot["l"].cast("int")
-                check = slot["isnull"] | slot["l"].between(-(2 ** 31), _INT_MAX)
-                if f["logical"] == "date":
-                    typed = F.date_add(F.lit("1970-01-01").cast("date"), slot["l"].cast("int"))
-            elif codes <= {3}:
-                typed, check = slot["l"], F.lit(True)
-            elif codes <= {1}:
-                typed, check = slot["l"] == 1, F.lit(True)
-            else:
-                typed, check = slot["s"], F.lit(True)
-            typed = F.when(~slot["isnull"], typed)
-            cond = schema_id == sid
-            expr = F.when(cond, typed) if expr is None else expr.when(cond, typed)
-            guard = ~cond | check
-            ok_checks = guard if ok_checks is None else ok_checks & guard
-        outputs[name] = expr if expr is not None else F.lit(None)
-    known = schema_id.isin(*plans.keys()) if plans else F.lit(False)
-    ok = F.when(known, F.coalesce(exact & (ok_checks if ok_checks is not None else F.lit(True)),
-                                  F.lit(False)))
-    return {"ok": ok, **outputs}
-
-
-def decode_loop(value_col: str, schema_id_col: str, writer_schemas: dict[int, str]) -> Column:
-    """The decoding loop over the frame in ``value_col`` with ids in ``schema_id_col``."""
-    plans = {sid: field_plan(text) for sid, text in writer_schemas.items()}
-    steps = "CASE " + " ".join(
-        f"WHEN {schema_id_col} = {sid} THEN {_steps_sql(p)}"
-        for sid, p in sorted(plans.items())) + " END"
-    return F.expr(_decode_loop_sql(value_col, steps))
+    for name, (source, kind) in fields.items():
+        place = F.try_element_at(places, F.lit(source))
+        slot = F.get(state["vals"], place["place"])
+        text, number = slot["s"].cast("string"), slot["l"]
+        typed = {"string": F.coalesce(text, number.cast("string")),
+                 "date": F.date_add(F.lit("1970-01-01").cast("date"), number.cast("int")),
+                 }.get(kind, number.cast(kind))
+        outputs[name] = F.when(~slot["isnull"], typed)
+        valid = (F.when(place["code"] == _CODES["string"], F.is_valid_utf8(text))
+                 .when(place["code"] == _CODES["int"], number.between(-(2 ** 31), _INT_MAX)))
+        ok = ok & F.coalesce(slot["isnull"] | valid, F.lit(True))
+    return {"ok": F.when(state.isNotNull(), F.coalesce(ok, F.lit(False))), **outputs}

@@ -24,10 +24,6 @@ AVRO_TOPIC = "avro_topic"
 SCHEMA_REGISTRY = "schema_registry"
 STATUS_UNKNOWN_SCHEMA = "unknown_schema"
 
-# The registry is a small table of schemas; more than this many rows means
-# something other than a schema registry was passed.
-MAX_REGISTRY_ROWS = 100_000
-
 # The Avro person record written to files, with the record key as an extra field.
 PERSON_FILE_SCHEMA = json.dumps({
     "type": "record", "name": "SimplePojoObjectAvro", "namespace": "keyedstreams",
@@ -50,29 +46,27 @@ PERSON_FILE_TYPE = T.StructType([
 _EXPORT_COLUMNS = ["partition", "offset", "key", "name", "age", "birth_date"]
 
 
-def writer_schemas(spark: SparkSession, data_dir: str) -> dict[int, str]:
-    """Schema id to Avro schema text, read from the registry table.
+def reading_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schema id and how to read its records, for every row of the registry."""
+    registry = topics.read_table(spark, data_dir, SCHEMA_REGISTRY)
+    plan = F.udf(AV.reading_plan, AV.READING_TYPE)
+    return registry.select(F.col("schema_id").cast("int"), plan("schema_text").alias("_plan"))
 
-    The registry is metadata bounded by the number of registered schemas, so
-    it is read to the driver to build the decoding expressions; its size is
-    checked first.
-    """
-    registry = topics.read_table(spark, data_dir, SCHEMA_REGISTRY).select(
-        "schema_id", "schema_text")
-    rows = registry.limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError("schema registry has more rows than a registry should")
-    return {int(r.schema_id): r.schema_text for r in rows}
 
+def decode_avro_topic(raw: DataFrame, plans: DataFrame) -> DataFrame:
+    """Decoded Avro person frames: key, schema_id, status, name, age, birth_date.
 
-def decode_avro_topic(raw: DataFrame, schemas: dict[int, str]) -> DataFrame:
-    """Decoded Avro person frames: key, schema_id, status, name, age, birth_date."""
+    ``plans`` has one row per schema id.  Frames of a schema that it lacks, or
+    can't read, have an unknown schema.
+    """
     framed = raw.select("partition", "offset", "timestamp",
                         topics.utf8_text("key").alias("key"), "value",
                         AV.frame_schema_id(F.col("value")).alias("schema_id"))
-    staged = framed.withColumn("_state", AV.decode_loop("value", "schema_id", schemas))
-    out = AV.decoded_fields(F.col("_state"), F.col("value"), F.col("schema_id"), schemas,
-                            {"name": "name", "age": "age", "birth_date": "birthDate"})
+    staged = framed.join(plans, "schema_id", "left").withColumn(
+        "_state", AV.decode_loop("value", "_plan.steps"))
+    out = AV.decoded_fields(F.col("_state"), F.col("value"), F.col("_plan.fields"),
+                            {"name": ("name", "string"), "age": ("age", "int"),
+                             "birth_date": ("birthDate", "date")})
     decoded = staged.select("*", *[c.alias(f"_{n}") for n, c in out.items()])
     status = (F.when(F.col("value").isNull(), F.lit(P.STATUS_NULL))
               .when(F.col("schema_id").isNull(), F.lit(P.STATUS_MALFORMED))
@@ -98,7 +92,7 @@ def avro_topic_decode(spark: SparkSession, data_dir: str,
         "partition", "offset", "timestamp", "key", "value")
     # Copies are removed after decoding: the aggregate keeps filters on the
     # status from being pushed into the decoding loop and evaluating it again.
-    decoded = topics.distinct_records(decode_avro_topic(raw, writer_schemas(spark, data_dir)),
+    decoded = topics.distinct_records(decode_avro_topic(raw, reading_plans(spark, data_dir)),
                                       ["partition", "offset"])
     if out_dir:
         sinks.write_topic(decoded.filter(~F.col("status").isin(P.STATUS_OK, P.STATUS_NULL))

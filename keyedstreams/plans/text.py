@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedstreams.functions import render
+from keyedstreams.operators import routing
 from keyedstreams.sources import sinks, topics
 
 TEXT_TOPIC = "text_topic"
@@ -44,6 +45,29 @@ def topology_log_line(key: Column, value: Column) -> Column:
                     F.lit(" value: "), render.or_null(value))
 
 
+def words_to_keys(key: Column, value: Column) -> Column:
+    """A processor that forwards each word of a line as key, with the line's key as value."""
+    words = F.filter(F.split(value, "[ \\t\\n\\r]+"), lambda w: w != "")
+    return F.transform(words, lambda w: F.struct(w.alias("key"), key.alias("value")))
+
+
+def text_word_count(spark: SparkSession, data_dir: str,
+                    processor: Callable[[Column, Column], Column] = words_to_keys,
+                    out_dir: str | None = None) -> DataFrame:
+    """Records forwarded per key by a processor of the text topic; by default, words.
+
+    ``processor`` takes a record's key and value and returns an array of (key,
+    value) structs, one for each record to forward.  With ``out_dir`` they are
+    written to ``out_dir/forwarded`` and counted from there.
+    """
+    records = text_records(spark, data_dir)
+    forwarded = routing.flat_map(records, processor(F.col("key"), F.col("value")))
+    if out_dir:
+        sinks.write_topic(forwarded, f"{out_dir}/forwarded")
+        forwarded = spark.read.parquet(f"{out_dir}/forwarded")
+    return forwarded.groupBy(F.col("key").alias("word")).count()
+
+
 def run_processor(records: DataFrame, processor: Callable[[Column, Column], Column]
                   ) -> tuple[DataFrame, DataFrame]:
     """Run a per-record processor of key and value; return (log, forwarded).

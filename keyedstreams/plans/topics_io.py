@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keyedstreams import session
 from keyedstreams.functions import person as P
+from keyedstreams.operators import ordered, routing
 from keyedstreams.plans import persons, records
 from keyedstreams.sources import topics
 
@@ -64,12 +65,20 @@ def resume_from_committed_offsets(spark: SparkSession, data_dir: str,
     """
     offsets = topics.read_table(spark, data_dir, CONSUMER_OFFSETS)
     resume = resume_offsets(offsets, group, topic)
-    recs = topics.distinct_records(topics.read_topic(spark, data_dir, topic_table).select(
-        "partition", "offset", "key", "value"), ["partition", "offset"])
-    joined = recs.join(F.broadcast(resume), "partition", "left")
-    return joined.filter(F.col("resume_offset").isNull()
-                         | (F.col("offset") >= F.col("resume_offset"))).select(
-        "partition", "offset", "key", "value")
+    return pending(topics.read_topic(spark, data_dir, topic_table), resume)
+
+
+def pending(raw: DataFrame, resume: DataFrame) -> DataFrame:
+    """Records from each partition's resume offset on, once each.
+
+    Processed records are left out before copies are removed.
+    """
+    joined = raw.select("partition", "offset", "key", "value").join(
+        F.broadcast(resume), "partition", "left")
+    left = joined.filter(F.col("resume_offset").isNull()
+                         | (F.col("offset") >= F.col("resume_offset")))
+    return topics.distinct_records(left.select("partition", "offset", "key", "value"),
+                                   ["partition", "offset"])
 
 
 def next_commits(processed: DataFrame, group: str, topic: str) -> DataFrame:
@@ -80,6 +89,69 @@ def next_commits(processed: DataFrame, group: str, topic: str) -> DataFrame:
                 F.lit(None).cast("string").alias("metadata"))
 
 
+def commit_after_write(spark: SparkSession, data_dir: str, group: str = "people-reader",
+                       topic: str = "people-json", topic_table: str = records.PERSON_TOPIC,
+                       out_dir: str | None = None, offsets: DataFrame | None = None) -> DataFrame:
+    """Write the records that a consumer group has still to process, then commit.
+
+    Records go to ``out_dir/records`` and, once they are written, the new commits
+    to ``out_dir/commits``, in the columns of the offsets table.  ``offsets``
+    replaces the offsets table of ``data_dir``, for a run after earlier commits.
+    Returns one row per partition with records: its resume offset (its first
+    offset if the group never committed), records written and committed offset.
+    """
+    folder = out_dir or session.run_folder(spark, "commit_after_write")
+    known = topics.read_table(spark, data_dir, CONSUMER_OFFSETS) if offsets is None else offsets
+    resume = ordered.materialize(resume_offsets(known, group, topic))
+    pending(topics.read_topic(spark, data_dir, topic_table), resume).write.parquet(
+        f"{folder}/records")
+    written = spark.read.parquet(f"{folder}/records")
+    next_commits(written, group, topic).write.parquet(f"{folder}/commits")
+    commits = spark.read.parquet(f"{folder}/commits")
+    counts = written.groupBy("partition").agg(F.count("*").alias("records"),
+                                              F.min("offset").alias("first"))
+    return (commits.join(counts, "partition").join(resume, "partition", "left")
+            .select("group_id", "topic", "partition",
+                    F.coalesce("resume_offset", "first").alias("resume_offset"), "records",
+                    "committed_offset"))
+
+
+def landing_audit(records_: DataFrame) -> DataFrame:
+    """Per topic and partition, what a replay of landed topic rows would stumble over.
+
+    Counts repeated rows, offsets without a record, tombstones, records with a
+    timestamp below an earlier one, and keys that other partitions have too.
+    """
+    part = ["topic", "partition"]
+    once = records_.groupBy(*part, "offset").agg(
+        F.count("*").alias("rows"), F.first("timestamp").alias("timestamp"),
+        F.first(F.col("value").isNull()).alias("tombstone"))
+    blocked = once.withColumn("_block", ordered.offset_block("offset"))
+    clocked = ordered.running_aggregate(blocked, part, "_block", ["offset"], "timestamp", "max",
+                                        "_before", include_current=False)
+    counts = clocked.groupBy(*part).agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+        F.count("*").alias("records"), (F.sum("rows") - F.count("*")).alias("copies"),
+        (F.max("offset") - F.min("offset") + 1 - F.count("*")).alias("missing"),
+        F.count_if("tombstone").alias("tombstones"),
+        F.count_if(F.col("timestamp") < F.col("_before")).alias("backward"))
+    keys = records_.where("key is not null").select(*part, "key").distinct()
+    spread = keys.groupBy("topic", "key").agg(F.collect_set("partition").alias("partitions"))
+    shared = (spread.where(F.size("partitions") > 1)
+              .select("topic", F.explode("partitions").alias("partition"))
+              .groupBy(*part).agg(F.count("*").alias("shared_keys")))
+    return counts.join(shared, part, "left").fillna(0, ["shared_keys"])
+
+
+def topic_landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing audit of all five topic tables."""
+    columns = ["topic", "partition", "offset", "timestamp", "key", "value"]
+    return landing_audit(routing.merge(*[
+        topics.read_topic(spark, data_dir, name).select(*columns)
+        for name in ("person_topic", "text_topic", "avro_topic", "pair_topic",
+                     "store_changelog")]))
+
+
 # DuckDB SQL check of the consumer resume.
 RESUME_FROM_COMMITTED_OFFSETS_SQL = """
 WITH resume AS (

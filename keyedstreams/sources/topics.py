@@ -30,23 +30,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a landed topic table with its fixed schema; nothing is inferred."""
-    return spread(spark.read.schema(TOPIC_SCHEMA).parquet(table_path(data_dir, name)))
+    """Read a landed topic table with its fixed schema; nothing is inferred.
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files give fewer splits than cores.
-
-    Decoding is CPU work per record; a table landed as a few large row groups
-    would otherwise be decoded by a few tasks.  A scan with enough splits,
-    as any large landing has, is returned unchanged.
+    Records are dealt out by their position, which no key skew reaches.  So
+    decoding is spread evenly however few files there are, and removing
+    copies afterwards needs no shuffle of its own.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if splits < cores else df
+    return (spark.read.schema(TOPIC_SCHEMA).parquet(table_path(data_dir, name))
+            .repartition("partition", "offset"))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
