@@ -63,7 +63,8 @@ def run_person_decode(spark: SparkSession, source_dir: str, out_dir: str,
         topics.utf8_text("key").alias("key"), "value"), "value", "p")
 
     def split(batch: DataFrame) -> dict[str, DataFrame]:
-        ok = batch.select("partition", "offset", "key", F.col("p_status").alias("status"),
+        good = batch.filter(F.col("p_status") != P.STATUS_MALFORMED)
+        ok = good.select("partition", "offset", "key", F.col("p_status").alias("status"),
                           F.col("p_name").alias("name"), F.col("p_age").alias("age"),
                           F.col("p_birth_date").alias("birth_date"),
                           F.col("p_event_time_text").alias("event_time_text"))
@@ -76,7 +77,12 @@ def run_person_decode(spark: SparkSession, source_dir: str, out_dir: str,
 
 
 def read_person_decode(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/decoded").drop("batch_id")
+    """Every record with its status; malformed ones are only in the quarantine table."""
+    bad = spark.read.parquet(f"{out_dir}/quarantine").select(
+        "partition", "offset", topics.utf8_text("key").alias("key"),
+        F.lit(P.STATUS_MALFORMED).alias("status"))
+    return (spark.read.parquet(f"{out_dir}/decoded").drop("batch_id")
+            .unionByName(bad, allowMissingColumns=True))
 
 
 def run_avro_export(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -120,20 +126,16 @@ def _assign_clock(key, batches: Iterator[pd.DataFrame], state: GroupState):
     if not frames:
         return
     rows = pd.concat(frames).sort_values("offset")
-    event_ms, source = [], []
-    for pay, err in zip(rows["payload_ms"], rows["time_error"]):
-        if err:
-            event_ms.append(None)
-            source.append(None)
-            continue
-        if pd.notna(pay):
-            event_ms.append(int(pay))
-            source.append("payload")
-            clock = int(pay) if clock is None else max(clock, int(pay))
-        else:
-            event_ms.append(clock)
-            source.append("clock" if clock is not None else None)
-    rows = rows.assign(event_ms=pd.array(event_ms, dtype="Int64"), source=source)
+    error = rows["time_error"].astype(bool)
+    payload = rows["payload_ms"].astype("Float64").mask(error)
+    seen = payload.cummax().ffill()
+    if clock is not None:
+        seen = seen.fillna(clock).clip(lower=clock)
+    event_ms = payload.fillna(seen).mask(error)
+    source = event_ms.notna().map({True: "clock", False: None}).mask(payload.notna(), "payload")
+    if len(seen) and pd.notna(seen.iloc[-1]):
+        clock = int(seen.iloc[-1])
+    rows = rows.assign(event_ms=event_ms.astype("Int64"), source=source)
     state.update((clock,))
     yield rows[["partition", "offset", "key", "status", "name", "age", "event_ms", "source",
                 "time_error"]]
@@ -182,8 +184,9 @@ def _first_branch_events(spark: SparkSession, source_dir: str, grace_s: int,
                          max_files: int | None) -> DataFrame:
     """First-branch persons with an event time, watermarked by the grace.
 
-    In a stream the payload time falls back to the record's own timestamp,
-    which needs no per-partition state.
+    In a stream a missing payload time falls back to the record's own timestamp,
+    which needs no per-partition state.  Records with an unreadable time are left
+    out; the event-time job quarantines them.
     """
     text = F.col("event_time_text")
     payload = F.when(text.rlike(times.ISO_UTC_INSTANT),
@@ -192,7 +195,8 @@ def _first_branch_events(spark: SparkSession, source_dir: str, grace_s: int,
             .transform(records.decode_person_topic)
             .dropDuplicates(["partition", "offset"])
             .filter((F.col("status") == P.STATUS_OK)
-                    & F.col("key").isin(*persons.KEY_BRANCHES[0][1]))
+                    & F.col("key").isin(*persons.KEY_BRANCHES[0][1])
+                    & (text.isNull() | payload.isNotNull()))
             .withColumn("event_time", F.coalesce(payload, F.col("timestamp"))))
     return rows.withWatermark("event_time", f"{grace_s} seconds")
 
