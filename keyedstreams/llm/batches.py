@@ -6,12 +6,15 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 #: Characters that one vectorised step works on, which bounds its memory.
-PIECE_CHARS = 1_500_000
+PIECE_CHARS = 600_000
+#: Bytes of text whose results are made before they are sent back to Spark.
+SLICE_BYTES = 12_000_000
 
 
 def append_columns(df: DataFrame, text_col: str, outputs: StructType,
@@ -29,7 +32,7 @@ def append_columns(df: DataFrame, text_col: str, outputs: StructType,
     arrow = to_arrow_schema(outputs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches, text_col):
             columns = function(batch.column(text_col).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept),
@@ -44,13 +47,24 @@ def keep_rows(df: DataFrame, text_col: str,
               function: Callable[[list[str | None]], Sequence[bool]]) -> DataFrame:
     """The rows whose text ``function`` marks, with their columns unchanged."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches, text_col):
             mask = function(batch.column(text_col).to_pylist())
             yield batch.filter(pa.array(mask, type=pa.bool_()))
 
     return df.mapInArrow(run, df.schema)
 
 
+def _slices(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SLICE_BYTES`` of text at most."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy(
+            zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+        for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
+            yield batch.slice(start, stop - start)
+
+
 def pieces(texts: list[str | None], limit: int = PIECE_CHARS) -> Iterator[list[int]]:
     """Split a batch into lists of row numbers of at most ``limit`` characters.
 

@@ -21,7 +21,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from keyedstreams.llm.batches import append_columns
+from keyedstreams.llm.batches import append_columns, pieces
+
+#: Characters whose words are encoded together, which bounds a task's memory.
+TOGETHER = 8_000_000
 
 #: Control characters at which str.split() breaks words although they aren't white space.
 _NOT_SPACE = regex.compile("[\x1c-\x1f]")
@@ -207,7 +210,10 @@ def encode_texts(docs: DataFrame, path: str, text_col: str = "text",
                           StructField("token_ids", BinaryType())])
 
     def encode(texts):
-        ids = model.encode(texts)
+        ids = [b""] * len(texts)
+        for piece in pieces(texts, TOGETHER):
+            for row, encoded in zip(piece, model.encode([texts[i] for i in piece])):
+                ids[row] = encoded
         return [len(i) // 4 for i in ids], ids
 
     return append_columns(docs, text_col, outputs, encode, keep)
