@@ -1,96 +1,103 @@
 """Rate-limited emission of updates: a hold per key, driven by stream time.
 
-A key's first update starts a timer at the update's own time.  Later updates
-replace the held value without restarting it.  The held value is emitted
-when the partition's stream time reaches ``timer + hold``, checked after each
-record is applied; the next update then starts a new timer.  Values still
-held when the input ends are not emitted.
+Records are taken by stream time, then partition, then offset.  A key's first
+update starts its one timer at the update's own time, in its own partition.
+Later updates, from any partition, replace the held value without restarting
+the timer.  The held value is emitted when the stream time of the timer's
+partition reaches ``timer + hold``, checked after each record is applied; the
+next update then starts a new timer.  Values still held when the input ends
+are not emitted.
 
 In batch this is computed without a sequential pass over a whole key:
 
-1. For each update, the emission position if it starts a timer: the first
-   record of the partition whose stream time reaches ``time + hold`` (an
-   as-of lookup, done as a running minimum over stream times in descending
-   order, in blocks), or the update itself when that is already the case.
-2. An update that no earlier update of its key could still be holding
-   (every earlier emission position lies before it) certainly starts a
-   timer.  Such updates cut the key's updates into independent segments; a
-   running maximum and a running count in offset blocks find them.
-3. Inside a segment the timers are followed in order with an ``aggregate``
-   over the segment's few updates.
+1. For each update, the record that would end its timer: the first of the
+   partition whose stream time reaches ``time + hold`` (an as-of lookup, done
+   as a running minimum over stream times in descending order, in blocks), or
+   the update itself when that is already the case.
+2. An update that no earlier timer of its key could still be holding certainly
+   starts one.  Such updates cut the key's updates into independent segments; a
+   running maximum and a running count in time blocks find them.
+3. Each segment's timers are followed in order.  One timer and one value are
+   all that is held, however many updates a segment has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from keyedstreams.operators import ordered
+from keyedstreams.operators.replay import replay
 
 _NEVER = 2 ** 63 - 1
 _MS_BLOCK = ordered.TIME_BLOCK_MS
+_PLACE = ["st_ms", "partition", "offset"]
 
 
 def first_reaching(clock: DataFrame, queries: DataFrame, threshold: str,
                    block_ms: int = _MS_BLOCK) -> DataFrame:
-    """For each query row, the first record of its partition with stream time >= threshold.
+    """Query rows with the first record of their partition with stream time >= threshold.
 
     ``clock`` has partition, offset and ``st_ms`` (stream time including the
-    record); ``queries`` has partition, ``_qid`` and the ``threshold`` column.
-    Adds ``hit``: struct(offset, st_ms) of that record, null if none.
+    record); ``queries`` has partition and the ``threshold`` column.  Adds
+    ``hit``: struct(offset, st_ms) of that record, null if none.
     """
     mark = F.struct(F.col("offset").alias("offset"), F.col("st_ms").alias("st_ms"))
+    asked = queries.select("partition", F.col(threshold).alias("_v"), F.lit(1).alias("_k"),
+                           F.lit(None).cast("struct<offset:bigint,st_ms:bigint>").alias("_m"),
+                           F.struct(*queries.columns).alias("_row"))
     points = clock.select("partition", F.col("st_ms").alias("_v"), F.lit(0).alias("_k"),
-                          mark.alias("_m"), F.lit(None).cast("long").alias("_qid"))
-    asks = queries.select("partition", F.col(threshold).alias("_v"), F.lit(1).alias("_k"),
-                          F.lit(None).cast("struct<offset:bigint,st_ms:bigint>").alias("_m"),
-                          "_qid")
-    merged = points.unionByName(asks).withColumn("_neg", -F.col("_v")).withColumn(
+                          mark.alias("_m"),
+                          F.lit(None).cast(asked.schema["_row"].dataType).alias("_row"))
+    merged = points.unionByName(asked).withColumn("_neg", -F.col("_v")).withColumn(
         "_b", F.floor(F.col("_neg") / F.lit(block_ms)).cast("long"))
-    found = ordered.running_aggregate(merged, ["partition"], "_b",
-                                      ["_neg", "_k", "_m", "_qid"], "_m", "min", "hit")
-    return found.filter(F.col("_k") == 1).select("_qid", "hit")
+    found = ordered.running_aggregate(merged, ["partition"], "_b", ["_neg", "_k"], "_m", "min",
+                                      "hit")
+    return found.filter(F.col("_k") == 1).select("_row.*", "hit")
+
+
+def _emissions(updates: Iterator[dict]) -> Iterator[dict]:
+    """The held values that one segment's timers let go."""
+    timer, last = None, None
+    for update in updates:
+        if timer and tuple(update[c] for c in _PLACE) > timer:
+            yield last | {"emitted_at_ms": timer[0]}
+            timer = None
+        timer = timer or tuple(update["_end"][c] for c in _PLACE)
+        last = update
+    if timer and timer[0] != _NEVER:
+        yield last | {"emitted_at_ms": timer[0]}
 
 
 def suppress(updates: DataFrame, clock: DataFrame, group: Sequence[str], hold_ms: int,
-             value: str = "count") -> DataFrame:
+             value: str = "count", block_ms: int = _MS_BLOCK) -> DataFrame:
     """Emissions of held values: ``group`` columns, ``value`` and ``emitted_at_ms``.
 
     ``updates`` has partition, offset, ``ms`` (the update's time), ``st_ms``
-    (stream time at the update) and ``value``; its values only grow along
-    offsets within a group.  ``clock`` has partition, offset and ``st_ms``
-    for every record that moves the partition's stream time.
+    (stream time at the update) and ``value``.  ``clock`` has partition, offset
+    and ``st_ms`` for every record that moves the partition's stream time.
     """
     group = list(group)
-    keyed = updates.withColumn("_qid", F.xxhash64("partition", "offset", *group))
-    asks = keyed.select("partition", "_qid", (F.col("ms") + F.lit(hold_ms)).alias("_x"))
-    hits = first_reaching(clock, asks, "_x")
-    with_hit = keyed.join(hits, "_qid", "left")
-    immediate = F.col("st_ms") >= F.col("ms") + F.lit(hold_ms)
-    staged = (with_hit
-              .withColumn("_e", F.when(immediate, F.col("offset")).otherwise(F.col("hit.offset")))
-              .withColumn("_est", F.when(immediate, F.col("st_ms"))
-                          .otherwise(F.col("hit.st_ms")))
-              .withColumn("_eo", F.coalesce(F.col("_e"), F.lit(_NEVER)))
-              .withColumn("_ob", ordered.offset_block("offset")))
-    scope = ["partition", *group]
-    covered = ordered.running_aggregate(staged, scope, "_ob", ["offset"], "_eo", "max",
-                                        "_prev_e", include_current=False)
-    cut = covered.withColumn("_reset", F.when(
-        F.col("_prev_e").isNull() | (F.col("_prev_e") < F.col("offset")), 1).otherwise(0))
-    segmented = ordered.running_aggregate(cut, scope, "_ob", ["offset"], "_reset", "sum", "_seg")
-    item = F.struct(F.col("offset").alias("o"), F.col("_eo").alias("e"),
-                    F.col("_est").alias("st"), F.col(value).cast("long").alias("v"))
-    segments = segmented.groupBy(*scope, "_seg").agg(
-        F.array_sort(F.collect_list(item)).alias("_items"))
-    fold = F.expr(
-        "aggregate(_items, named_struct('last', cast(-1 as bigint), "
-        "'out', cast(array() as array<struct<e:bigint,st:bigint,v:bigint>>)), "
-        "(s, u) -> IF(u.o > s.last, named_struct('last', u.e, 'out', IF(u.e = "
-        f"{_NEVER}, s.out, concat(s.out, array(named_struct('e', u.e, 'st', u.st, "
-        "'v', array_max(transform(filter(_items, w -> w.o <= u.e), w -> w.v))))))), s))")
-    emitted = segments.select(*group, F.explode(fold["out"]).alias("_x"))
-    return emitted.select(*group, F.col("_x.v").alias(value),
-                          F.col("_x.st").alias("emitted_at_ms"))
+    asks = updates.select(*_PLACE, *group, value, (F.col("ms") + F.lit(hold_ms)).alias("_due"))
+    due = first_reaching(clock, asks, "_due", block_ms)
+    place = F.struct(*[F.col(c).alias(c) for c in _PLACE])
+    later = F.struct(F.col("hit.st_ms").alias("st_ms"), F.col("partition").alias("partition"),
+                     F.col("hit.offset").alias("offset"))
+    never = F.struct(F.lit(_NEVER).alias("st_ms"), F.lit(0).alias("partition"),
+                     F.lit(0).cast("long").alias("offset"))
+    ending = (due.withColumn("_end", F.when(F.col("st_ms") >= F.col("_due"), place)
+                             .when(F.col("hit").isNotNull(), later).otherwise(never))
+              .withColumn("_b", F.floor(F.col("st_ms") / F.lit(block_ms)).cast("long"))
+              .drop("hit", "_due"))
+    covered = ordered.running_aggregate(ending, group, "_b", _PLACE, "_end", "max", "_before",
+                                        include_current=False)
+    starts = F.coalesce(F.col("_before") < place, F.lit(True)).cast("int")
+    segmented = ordered.running_aggregate(covered.withColumn("_starts", starts).drop("_before"),
+                                          group, "_b", _PLACE, "_starts", "sum", "_segment")
+    schema = StructType([*updates.select(*group, value).schema,
+                         StructField("emitted_at_ms", LongType())])
+    return replay(segmented.select(*group, "_segment", *_PLACE, "_end", value),
+                  [*group, "_segment"], _PLACE, _emissions, schema)

@@ -17,10 +17,15 @@ single task however busy it is.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from keyedstreams.operators import ordered
+from keyedstreams.operators.replay import replay
 
 
 def align(ms: Column, step_ms: int) -> Column:
@@ -122,6 +127,47 @@ def session_counts(df: DataFrame, key: str, ms: str, gap_ms: int,
             .agg(F.max("_end").alias("session_end_ms"), F.sum("_n").alias("count")))
 
 
+def session_updates(df: DataFrame, key: str, ms: str, order: Sequence[str],
+                    gap_ms: int) -> DataFrame:
+    """How sessions grow and merge as the rows of ``df`` come in ``order``.
+
+    Each row gives the session that now holds it, with its count, and a row
+    with a null count for each session whose bounds it changed.  Sessions
+    that stay apart in the end never touch, so each final session is
+    followed on its own.  ``df`` has partition and offset.
+    """
+    finals = session_counts(df, key, ms, gap_ms)
+    columns = [key, ms, *order]
+    marks = finals.select(key, F.col("session_start_ms").alias(ms),
+                          F.col("session_start_ms").alias("_start"))
+    points = df.select(*columns).unionByName(marks, allowMissingColumns=True).withColumn(
+        "_b", F.floor(F.col(ms) / F.lit(ordered.TIME_BLOCK_MS)).cast("long"))
+    # Marks come before the rows at their time.
+    held = ordered.running_aggregate(points, [key], "_b", [ms, F.col("_start").isNull()],
+                                     "_start", "max", "_session").filter(F.col("_start").isNull())
+
+    def follow(rows: Iterator[dict]) -> Iterator[dict]:
+        starts, ends, counts = [], [], []
+        for row in rows:
+            first = last = row[ms]
+            to = bisect_right(starts, first)
+            since = to - 1 if to and first - ends[to - 1] <= gap_ms else to
+            to += to < len(starts) and starts[to] - last <= gap_ms
+            if since < to:
+                first, last = min(first, starts[since]), max(last, ends[to - 1])
+            for old in zip(starts[since:to], ends[since:to]):
+                if old != (first, last):
+                    yield row | {"session_start_ms": old[0], "session_end_ms": old[1]}
+            count = 1 + sum(counts[since:to])
+            starts[since:to], ends[since:to], counts[since:to] = [first], [last], [count]
+            yield row | {"session_start_ms": first, "session_end_ms": last, "count": count}
+
+    schema = StructType([*df.select("partition", "offset", key).schema,
+                         *[StructField(c, LongType())
+                           for c in ("session_start_ms", "session_end_ms", "count")]])
+    return replay(held.select(*columns, "_session"), [key, "_session"], order, follow, schema)
+
+
 def sliding_counts(df: DataFrame, key: str, ms: str, diff_ms: int,
                    block_ms: int = ordered.TIME_BLOCK_MS) -> DataFrame:
     """Sliding windows placed by the records, with both ends inclusive.

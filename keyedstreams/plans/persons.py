@@ -182,9 +182,7 @@ def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changelog_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person with its key's count so far: the count table's update stream."""
-    persons = ordered.arrival_order(
-        records.ok_persons(spark, data_dir, with_key=True).select(
-            "partition", "offset", "key", "timestamp"))
+    persons = records.persons_by_arrival(spark, data_dir)
     counted = ordered.running_count_by_key(persons, "key", "arrival", "arrival.clock",
                                            "count")
     return counted.select("partition", "offset", "key", F.col("count").cast("long"))
@@ -315,9 +313,7 @@ def custom_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     initializer, an aggregator and a merger of consecutive runs.
     """
     from keyedstreams.operators import aggregates
-    persons = ordered.arrival_order(
-        records.ok_persons(spark, data_dir, with_key=True).select(
-            "partition", "offset", "key", "timestamp", "name", "age"))
+    persons = records.persons_by_arrival(spark, data_dir, "name", "age")
     folded = aggregates.fold_by_key(persons, "key", "arrival", "arrival.clock", ["name", "age"],
                                     person_fold_initial, person_fold_step, person_fold_merge)
     return folded.select("key", "acc.records", "acc.age_total", "acc.last_name", "acc.max_age")

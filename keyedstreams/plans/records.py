@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedstreams.functions import person as P
+from keyedstreams.operators import ordered
 from keyedstreams.sources import topics
 
 PERSON_TOPIC = "person_topic"
@@ -58,6 +59,18 @@ def ok_persons(spark: SparkSession, data_dir: str, with_key: bool = False) -> Da
     return rows.filter(F.col("key").isNotNull()) if with_key else rows
 
 
+def persons_by_arrival(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Persons with a key, and ``arrival``, their order over all partitions.
+
+    Every record of a partition moves its clock, also those without a person.
+    Returns partition, offset, key, timestamp, ``columns`` and arrival.
+    """
+    rows = person_rows(spark, data_dir).select("partition", "offset", "key", "timestamp",
+                                               "status", *columns)
+    return ordered.arrival_order(rows).filter(
+        (F.col("status") == P.STATUS_OK) & F.col("key").isNotNull()).drop("status")
+
+
 def quarantined(rows: DataFrame, status: str) -> DataFrame:
     """Rows whose status is not ok or null, with their raw bytes and position."""
     return topics.distinct_records(

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedstreams import session
 from keyedstreams.functions import person as P
 from keyedstreams.operators import ordered, windows
 from keyedstreams.plans import event_time, persons, records
+from keyedstreams.sources import sinks, topics
 
 SECOND = 1000
 FIRST_KEY_BRANCH = persons.KEY_BRANCHES[0][1]
@@ -86,6 +88,71 @@ def tumbling_double_count(spark: SparkSession, data_dir: str, size_s: int = 30)
                          (F.lit(0.0) + F.col("count").cast("double")).alias("value"))
 
 
+def tumbling_count_changelog(spark: SparkSession, data_dir: str, size_s: int = 30,
+                             grace_s: int = 10, out_dir: str | None = None) -> DataFrame:
+    """Every update of the 30 s tumbling counts: one per counted record.
+
+    With ``out_dir`` the updates are written to ``out_dir/changelog``.
+    """
+    size_ms = size_s * SECOND
+    assigned = windows.assign_windows(first_branch(spark, data_dir), "ms", size_ms)
+    counted = assigned.filter(windows.on_time(F.col("window_start_ms"), size_ms,
+                                              grace_s * SECOND, F.col("stream_ms")))
+    numbered = ordered.running_aggregate(
+        counted.withColumn("_b", ordered.time_block("stream_time")), ["key", "window_start_ms"],
+        "_b", ["stream_ms", "partition", "offset"], F.lit(1), "sum", "count")
+    updates = windows.with_bounds(numbered, size_ms).select(
+        "partition", "offset", "key", "window_start", "window_end", F.col("count").cast("long"))
+    return sinks.kept_changelog(updates, out_dir)
+
+
+def session_changelog(spark: SparkSession, data_dir: str, gap_s: int = 5,
+                      out_dir: str | None = None) -> DataFrame:
+    """Every update of the session counts; a null count retracts a session.
+
+    A record that extends a session or joins two retracts their old bounds.
+    With ``out_dir`` the updates are written to ``out_dir/changelog``.
+    """
+    updates = windows.session_updates(first_branch(spark, data_dir), "key", "ms",
+                                      ["stream_ms", "partition", "offset"], gap_s * SECOND)
+    return sinks.kept_changelog(updates.select(
+        "partition", "offset", "key", F.timestamp_millis("session_start_ms").alias("window_start"),
+        F.timestamp_millis("session_end_ms").alias("window_end"), "count"), out_dir)
+
+
+def window_count_lookup(spark: SparkSession, data_dir: str, lookback_s: int = 3600,
+                        out_dir: str | None = None) -> DataFrame:
+    """The windows that each requested key had in the hour before the request.
+
+    Each kind of window count is first kept as a table named for it, under
+    ``out_dir`` or else a new work folder; the requests are answered from those.
+    """
+    folder = out_dir or session.run_folder(spark, "window-counts")
+    kinds = {"tumbling": tumbling_count_hot_keys, "hopping": hopping_count_hot_keys,
+             "session": session_count_hot_keys, "sliding": sliding_count_hot_keys}
+    kept = None
+    for kind, job in kinds.items():
+        job(spark, data_dir).write.parquet(f"{folder}/{kind}")
+        rows = spark.read.parquet(f"{folder}/{kind}").withColumn("kind", F.lit(kind))
+        kept = rows if kept is None else kept.unionByName(rows)
+    span = lookback_s * 1_000_000
+
+    def bucket(time: str):
+        return F.floor(F.unix_micros(time) / F.lit(span)).cast("long")
+
+    # A window that starts within the span before a request is in its bucket or the one before.
+    near = kept.withColumn("_near", F.explode(F.array(bucket("window_start"),
+                                                      bucket("window_start") + 1)))
+    requests = topics.read_table(spark, data_dir, "lookup_requests").select(
+        "request_id", "requested_key", F.unix_micros("requested_at").alias("_at"),
+        bucket("requested_at").alias("_near"))
+    age = F.col("_at") - F.unix_micros("window_start")
+    return (requests.join(near.withColumnRenamed("key", "requested_key"),
+                          ["requested_key", "_near"])
+            .filter(age.between(0, span))
+            .select("request_id", "requested_key", "kind", "window_start", "window_end", "count"))
+
+
 # DuckDB SQL for the first-branch tumbling count with per-window grace.
 TUMBLING_COUNT_HOT_KEYS_SQL = f"""
 WITH b AS (

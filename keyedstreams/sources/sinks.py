@@ -32,6 +32,14 @@ def write_topic(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def kept_changelog(updates: DataFrame, out_dir: str | None) -> DataFrame:
+    """The updates; with a folder, written to a new ``changelog`` in it and read back."""
+    if not out_dir:
+        return updates
+    updates.write.parquet(f"{out_dir}/changelog")
+    return updates.sparkSession.read.parquet(f"{out_dir}/changelog")
+
+
 def write_avro(df: DataFrame, path: str, avro_schema: str | None = None) -> None:
     """Write Avro container files, with an explicit writer schema if given."""
     writer = df.write.mode("overwrite").format(AVRO_FORMAT)

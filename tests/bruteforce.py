@@ -118,26 +118,34 @@ def suppressed(updates, hold, clock_rows):
     """updates: dicts with partition, offset, group, ms, value, in any order.
 
     clock_rows: partition, offset, ms of every record driving stream time.
-    Replays each partition; returns a list of (group, value, emitted_at).
+    Replays all partitions by stream time; returns a list of (group, value, emitted_at).
     """
     upd_at = defaultdict(list)
     for u in updates:
         upd_at[(u["partition"], u["offset"])].append(u)
-    out = []
-    for part in by_partition(clock_rows).values():
-        st = None
-        held = {}
-        for r in part:
-            st = r["ms"] if st is None else max(st, r["ms"])
-            for u in upd_at.get((r["partition"], r["offset"]), []):
-                g = u["group"]
-                if g in held:
-                    held[g] = (held[g][0], u["value"])
-                else:
-                    held[g] = (u["ms"], u["value"])
-            for g in list(held):
-                timer, value = held[g]
-                if st >= timer + hold:
-                    out.append((g, value, st))
-                    del held[g]
+    st = stream_times(clock_rows)
+    out, held = [], {}
+    for now, part, offset in sorted((t, *place) for place, t in st.items()):
+        for u in upd_at.get((part, offset), []):
+            timer = held.get(u["group"], (u["ms"], part))[:2]
+            held[u["group"]] = (*timer, u["value"])
+        for g, (timer, of, value) in list(held.items()):
+            if of == part and now >= timer + hold:
+                out.append((g, value, now))
+                del held[g]
+    return out
+
+
+def session_updates(rows, gap):
+    """rows: dicts with partition, offset, key, ms. Sessions recounted after each record."""
+    st = stream_times(rows)
+    taken, before, out = defaultdict(list), defaultdict(dict), []
+    for r in sorted(rows, key=lambda r: (st[r["partition"], r["offset"]], r["partition"],
+                                         r["offset"])):
+        taken[r["key"]].append(r)
+        now = {(start, end): n for (_, start), (end, n) in sessions(taken[r["key"]], gap).items()}
+        place = (r["partition"], r["offset"], r["key"])
+        out += [(*place, *b, None) for b in before[r["key"]] if b not in now]
+        out += [(*place, *b, n) for b, n in now.items() if b[0] <= r["ms"] <= b[1]]
+        before[r["key"]] = now
     return out

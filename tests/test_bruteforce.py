@@ -119,21 +119,16 @@ def test_suppressed_key_count(spark, sf001, decoded):
                          "text": r["event_time_text"]} for r in kept], instant_ms)
     timed = [dict(r, ms=et[(r["partition"], r["offset"])][0]) for r in kept
              if (r["partition"], r["offset"]) in et and r["status"] == "ok" and r["key"]]
-    # Each key here stays in one partition, so its count follows offsets.
+    st = B.stream_times(timed)
     counts, updates = {}, []
-    for r in sorted(timed, key=lambda r: (r["partition"], r["offset"])):
+    for r in sorted(timed, key=lambda r: (st[r["partition"], r["offset"]], r["partition"],
+                                          r["offset"])):
         counts[r["key"]] = counts.get(r["key"], 0) + 1
         updates.append({"partition": r["partition"], "offset": r["offset"], "group": r["key"],
                         "ms": r["ms"], "value": counts[r["key"]]})
-    keys_partitions = {}
-    for r in timed:
-        keys_partitions.setdefault(r["key"], set()).add(r["partition"])
-    single = {k for k, ps in keys_partitions.items() if len(ps) == 1}
-    expected = sorted((g, v, st) for g, v, st in B.suppressed(updates, 5, timed) if g in single)
     got = sorted((r.key, r["count"], to_ms(r.emitted_at))
-                 for r in suppression.suppressed_key_count(spark, sf001).collect()
-                 if r.key in single)
-    assert got == expected
+                 for r in suppression.suppressed_key_count(spark, sf001).collect())
+    assert got == sorted(B.suppressed(updates, 5, timed))
 
 
 def test_changelog_ends_at_counts(spark, sf001):
