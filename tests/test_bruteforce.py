@@ -7,7 +7,6 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from keyedstreams.functions import times
 from keyedstreams.plans import event_time, joins, persons, records, suppression, windows
 from tests import bruteforce as B
 
