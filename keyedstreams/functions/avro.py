@@ -1,4 +1,4 @@
-"""Framed Avro records decoded with built-in SQL expressions.
+"""Framed Avro records decoded and encoded with built-in SQL expressions.
 
 A frame is byte 0 = 0x00, bytes 1-4 the big-endian id of the writer schema
 in the registry, then the Avro binary body of one record.  The body is read
@@ -186,3 +186,46 @@ def decoded_fields(state: Column, value: Column, places: Column,
                  .when(place["code"] == _CODES["int"], number.between(-(2 ** 31), _INT_MAX)))
         ok = ok & F.coalesce(slot["isnull"] | valid, F.lit(True))
     return {"ok": F.when(state.isNotNull(), F.coalesce(ok, F.lit(False))), **outputs}
+
+
+def person_branches(schema_text: str | None) -> tuple[int, int] | None:
+    """In a person schema, the union places of a missing and of a given birth date.
+
+    None if the fields are not exactly name, age and birthDate of the person's types.
+    """
+    try:
+        plan = field_plan(schema_text or "null")
+    except (NotImplementedError, ValueError, KeyError):
+        return None
+    shape = [(f["name"], f["union"], sorted(f["codes"]), f["logical"]) for f in plan]
+    if shape != [("name", False, [_CODES["string"]], None), ("age", False, [_CODES["int"]], None),
+                 ("birthDate", True, [_CODES["null"], _CODES["int"]], "date")]:
+        return None
+    codes = plan[2]["codes"]
+    return codes.index(_CODES["null"]), codes.index(_CODES["int"])
+
+
+def _varint_hex(number: Column) -> Column:
+    """An int as a zig-zag varint, in hexadecimal."""
+    long = number.cast("long")
+    folded = F.shiftleft(long, 1).bitwiseXOR(F.shiftright(long, 63))
+    parts = []
+    for place in range(5):
+        rest = F.shiftright(folded, 7 * place)
+        byte = rest.bitwiseAND(F.lit(127)) + F.when(rest > 127, 128).otherwise(0)
+        used = F.lit(True) if place == 0 else rest > 0
+        parts.append(F.when(used, F.lpad(F.hex(byte), 2, "0")).otherwise(""))
+    return F.concat(*parts)
+
+
+def person_frame(schema_id: int, branches: tuple[int, int], name: Column, age: Column,
+                 birth_date: Column) -> Column:
+    """A person as a framed Avro record; a missing age is 0."""
+    text = name.cast("binary")
+    missing, given = (_varint_hex(F.lit(b)) for b in branches)
+    days = F.date_diff(birth_date, F.lit("1970-01-01").cast("date"))
+    head = F.lit("00" + schema_id.to_bytes(4, "big", signed=True).hex())
+    return F.unhex(F.concat(
+        head, _varint_hex(F.octet_length(text)), F.hex(text),
+        _varint_hex(F.coalesce(age, F.lit(0))),
+        F.when(birth_date.isNull(), missing).otherwise(F.concat(given, _varint_hex(days)))))

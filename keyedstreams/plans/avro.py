@@ -22,6 +22,7 @@ from keyedstreams.sources import sinks, topics
 
 AVRO_TOPIC = "avro_topic"
 SCHEMA_REGISTRY = "schema_registry"
+PERSON_SUBJECT = "people-avro-value"
 STATUS_UNKNOWN_SCHEMA = "unknown_schema"
 
 # The Avro person record written to files, with the record key as an extra field.
@@ -139,6 +140,37 @@ def person_rekey_avro_export(spark: SparkSession, data_dir: str, zone: str = "UT
     return _export(rows, out_dir)
 
 
+def person_schema(spark: SparkSession, data_dir: str) -> tuple[int, tuple[int, int]]:
+    """Id of the newest person schema in the registry, and its places for the birth date."""
+    branches = F.udf(AV.person_branches, "struct<missing:int,given:int>")
+    newest = (topics.read_table(spark, data_dir, SCHEMA_REGISTRY)
+              .where(F.col("subject") == PERSON_SUBJECT)
+              .select("schema_id", "version", branches("schema_text").alias("branches"))
+              .where("branches is not null").orderBy(F.desc("version"), F.desc("schema_id")).first())
+    if newest is None:
+        raise ValueError(f"no schema of {PERSON_SUBJECT} has the fields of a person")
+    return newest["schema_id"], tuple(newest["branches"])
+
+
+def person_avro_topic_export(spark: SparkSession, data_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    """Persons as framed records of an Avro topic, by the registry's person schema.
+
+    With ``out_dir`` the topic is written there, persons without a name go to
+    ``rejected`` and malformed records to ``quarantine`` beside it.
+    """
+    schema_id, branches = person_schema(spark, data_dir)
+    rows = export_rows(spark, data_dir)
+    frame = AV.person_frame(schema_id, branches, F.col("name"), F.col("age"), F.col("birth_date"))
+    out = rows.filter(F.col("name").isNotNull()).select("partition", "offset", "key",
+                                                        frame.alias("value"))
+    if out_dir:
+        sinks.write_topic(out.withColumn("key", F.col("key").cast("binary")), f"{out_dir}/topic")
+        sinks.write_topic(rows.filter(F.col("name").isNull()), f"{out_dir}/rejected")
+        sinks.write_topic(records.person_quarantine(spark, data_dir), f"{out_dir}/quarantine")
+    return out
+
+
 def read_person_avro(spark: SparkSession, path: str) -> DataFrame:
     """Avro person files as key, name, age and birth_date."""
     files = sinks.read_avro(spark, path, PERSON_FILE_TYPE)

@@ -221,9 +221,8 @@ def topic_ingest_dedup(spark: SparkSession, data_dir: str, topic_table: str = "p
                        out_dir: str | None = None) -> DataFrame:
     """A topic landed once per record, all six columns unchanged.
 
-    With ``out_dir`` the result is written partitioned by topic and day;
-    only the days present in this run are replaced, so a rerun after a stop
-    rewrites the same files.
+    With ``out_dir`` the records are landed there partitioned by topic and day;
+    a rerun after a stop adds only what is missing.
     """
     raw = topics.read_topic(spark, data_dir, topic_table)
     out = topics.distinct_records(raw)
@@ -233,15 +232,15 @@ def topic_ingest_dedup(spark: SparkSession, data_dir: str, topic_table: str = "p
 
 
 def land_topic(records_df: DataFrame, path: str) -> None:
-    """Write records partitioned by topic and record day, replacing those days."""
-    spark = records_df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (records_df.withColumn("day", F.to_date("timestamp"))
-         .write.mode("overwrite").partitionBy("topic", "day").parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    """Add the records that a folder lacks, partitioned by topic and record day."""
+    rows = records_df.withColumn("day", F.to_date("timestamp"))
+
+    def append(part: DataFrame) -> None:
+        part.write.mode("append").partitionBy("topic", "day").parquet(path)
+
+    append(rows.limit(0))  # so that there is a folder to read
+    landed = records_df.sparkSession.read.schema(rows.schema).parquet(path)
+    append(rows.join(landed.select(*topics.RECORD_ID), topics.RECORD_ID, "left_anti"))
 
 
 def flat_map_rekey(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,12 +17,12 @@ CONSUMER_OFFSETS = "consumer_offsets"
 def write_intermediate(spark: SparkSession, data_dir: str, path: str) -> None:
     """Encode decoded persons as JSON and write them as an intermediate topic.
 
-    The original partition and offset travel with each record.  The folder is
-    replaced as a whole, so a restarted writer leaves one copy of each record.
+    The original partition and offset travel with each record.  The folder
+    must be new, so a restarted writer leaves one copy of each record.
     """
     encoded = persons.person_json_export(spark, data_dir)
     encoded.select(F.col("key").cast("binary").alias("key"), "value", "partition", "offset") \
-        .write.mode("overwrite").parquet(path)
+        .write.parquet(path)
 
 
 def read_intermediate(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Writing results: text lines, branch outputs, topic folders and Avro files.
 
-Writes overwrite their target folder, so a rerun after a failure leaves the
-same files instead of duplicates.
+Writes never replace what is there: a target folder that exists is an error, so a
+rerun takes a new folder.
 """
 
 from __future__ import annotations
@@ -16,17 +16,17 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 def write_lines(df: DataFrame, path: str, line: str = "line") -> None:
     """Write one text line per row."""
-    df.select(F.col(line)).write.mode("overwrite").text(path)
+    df.select(F.col(line)).write.text(path)
 
 
 def write_branches(df: DataFrame, path: str, label: str = "branch") -> None:
     """Write every branch to its own folder ``label=<name>`` in one pass."""
-    df.write.mode("overwrite").partitionBy(label).parquet(path)
+    df.write.partitionBy(label).parquet(path)
 
 
 def write_topic(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write records to a topic folder of Parquet files."""
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -42,7 +42,7 @@ def kept_changelog(updates: DataFrame, out_dir: str | None) -> DataFrame:
 
 def write_avro(df: DataFrame, path: str, avro_schema: str | None = None) -> None:
     """Write Avro container files, with an explicit writer schema if given."""
-    writer = df.write.mode("overwrite").format(AVRO_FORMAT)
+    writer = df.write.format(AVRO_FORMAT)
     if avro_schema:
         writer = writer.option("avroSchema", avro_schema)
     writer.save(path)

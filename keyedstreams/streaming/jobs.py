@@ -1,10 +1,12 @@
 """Streaming jobs over a folder of landed topic files.
 
-Exactly-once output comes from two mechanisms: file sinks record committed
-files in their own log, and ``foreachBatch`` writers replace the folder of
-their batch id, so a batch replayed after a failure overwrites itself.
-Copies of a record (same partition and offset) are dropped with streaming
-deduplication on the record id.
+Results go to Spark's file sink, whose log names the files of every finished
+batch: a batch that is repeated after a failure is written once for readers of
+the whole folder.  Jobs with several outputs tell them apart by the folder
+column ``output``.
+
+Records arrive in offset order within their partition, so the highest offset seen
+is all that a job keeps to drop copies (see ``in_order``).
 """
 
 from __future__ import annotations
@@ -12,17 +14,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from keyedstreams import session
+from keyedstreams.functions import pair as PR
 from keyedstreams.functions import person as P
 from keyedstreams.functions import times
-from keyedstreams.plans import avro, persons, records
+from keyedstreams.operators import ordered
+from keyedstreams.plans import avro, persons, records, tables
+from keyedstreams.plans.joins import JOIN_GRACE_MS
 from keyedstreams.sources import sinks, topics
 
 SECOND = 1000
+#: How far a partition may be behind the others in record time and still find all partners.
+PARTITION_LAG = "30 days"
 
 
 def _start(writer, checkpoint: str, available_now: bool = True):
@@ -34,55 +42,165 @@ def _start(writer, checkpoint: str, available_now: bool = True):
     return query
 
 
+def _write(stream: DataFrame, path: str, checkpoint: str, *folders: str) -> None:
+    writer = stream.writeStream.outputMode("append").format("parquet").option("path", path)
+    _start(writer.partitionBy(*folders) if folders else writer, checkpoint)
+
+
+def _landed(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """The stream written to a table, and that table read as a stream.
+
+    A query can follow the order of topic partitions or that of keys, not both, so
+    jobs that need both are two queries with a table in between.
+    """
+    _write(stream, path, f"{checkpoint}/landing")
+    return stream.sparkSession.readStream.schema(stream.schema).parquet(path)
+
+
+def _new_records(batches: Iterator[pd.DataFrame], last: int) -> pd.DataFrame | None:
+    """A partition's records after offset ``last``, once each, by offset."""
+    frames = list(batches)
+    if not frames:
+        return None
+    rows = pd.concat(frames).drop_duplicates("offset").sort_values("offset")
+    rows = rows[rows["offset"] > last]
+    return None if rows.empty else rows
+
+
+def _largest_so_far(values: pd.Series, before: int | None) -> pd.Series:
+    seen = values.astype("Float64").cummax().ffill()
+    return seen if before is None else seen.fillna(before).clip(lower=before)
+
+
+def _follow(key, batches: Iterator[pd.DataFrame], state: GroupState):
+    last, clock = state.get if state.exists else (-1, None)
+    rows = _new_records(batches, last)
+    if rows is None:
+        return
+    clocks = _largest_so_far(rows["clock"], clock)
+    before = clocks.shift(1)
+    before.iloc[0] = pd.NA if clock is None else clock
+    end = clocks.iloc[-1]
+    state.update((int(rows["offset"].iloc[-1]), None if pd.isna(end) else int(end)))
+    yield rows.assign(clock=clocks.astype("Int64"), before=before.astype("Int64"))
+
+
+def in_order(rows: DataFrame) -> DataFrame:
+    """Each record of a topic stream once, with the times its partition had reached.
+
+    ``clock`` is the largest ``timestamp`` of the partition up to the record and
+    ``before`` the largest one earlier than it, in microseconds.  State is one
+    offset and one time for each partition.  Other instants pass as text of
+    microseconds, as pandas would round or reject some.
+    """
+    moments = [f.name for f in rows.schema if isinstance(f.dataType, TimestampType)]
+    sent = rows.select(*[F.unix_micros(c).cast("string").alias(c) if c in moments else c
+                         for c in rows.columns], F.unix_micros("timestamp").alias("clock"))
+    schema = StructType([*sent.schema, StructField("before", LongType())])
+    followed = sent.groupBy("partition").applyInPandasWithState(
+        _follow, schema, "last long, clock long", "append", GroupStateTimeout.NoTimeout)
+    return followed.withColumns({c: F.timestamp_micros(F.col(c).cast("long")) for c in moments})
+
+
+def decoded_stream(spark: SparkSession, source_dir: str, max_files: int | None = None
+                   ) -> DataFrame:
+    """Decoded persons, copies kept; malformed records have their raw key and value."""
+    raw = topics.read_topic_stream(spark, source_dir, max_files)
+    staged = P.with_person(raw.select(
+        "partition", "offset", "timestamp", F.col("key").alias("raw_key"),
+        F.col("value").alias("raw_value"), topics.utf8_text("key").alias("key"), "value"),
+        "value", "p")
+    bad = F.col("p_status") == P.STATUS_MALFORMED
+    return staged.select(
+        "partition", "offset", "timestamp", "key", F.col("p_status").alias("status"),
+        F.col("p_name").alias("name"), F.col("p_age").alias("age"),
+        F.col("p_birth_date").alias("birth_date"),
+        F.col("p_event_time_text").alias("event_time_text"),
+        F.when(bad, F.col("raw_key")).alias("raw_key"),
+        F.when(bad, F.col("raw_value")).alias("raw_value"))
+
+
 def person_stream(spark: SparkSession, source_dir: str, max_files: int | None = None
                   ) -> DataFrame:
     """Decoded persons from a stream of landed person-topic files, copies dropped."""
-    raw = topics.read_topic_stream(spark, source_dir, max_files)
-    return records.decode_person_topic(raw).dropDuplicates(["partition", "offset"])
+    return in_order(decoded_stream(spark, source_dir, max_files))
+
+
+def _output(kept: Column, name: str) -> Column:
+    return F.when(kept, F.lit(name)).otherwise(F.lit("quarantine")).alias("output")
 
 
-def _batch_writer(out_dir: str, split):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for name, part in split(batch).items():
-                part.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-    return write
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Malformed records set aside by a job: partition, offset and the raw key and value."""
+    return spark.read.parquet(path).where("output = 'quarantine'").select(
+        "partition", "offset", F.col("raw_key").alias("key"), F.col("raw_value").alias("value"))
 
 
 def run_person_decode(spark: SparkSession, source_dir: str, out_dir: str,
                       checkpoint: str, max_files: int | None = None) -> None:
-    """Decode persons continuously into ``decoded`` and ``quarantine`` tables."""
-    raw = topics.read_topic_stream(spark, source_dir, max_files)
-    decoded = raw.select("partition", "offset", "key", "value").dropDuplicates(
-        ["partition", "offset"])
-    staged = P.with_person(decoded.select(
-        "partition", "offset", F.col("key").alias("raw_key"), F.col("value").alias("raw_value"),
-        topics.utf8_text("key").alias("key"), "value"), "value", "p")
-
-    def split(batch: DataFrame) -> dict[str, DataFrame]:
-        good = batch.filter(F.col("p_status") != P.STATUS_MALFORMED)
-        ok = good.select("partition", "offset", "key", F.col("p_status").alias("status"),
-                          F.col("p_name").alias("name"), F.col("p_age").alias("age"),
-                          F.col("p_birth_date").alias("birth_date"),
-                          F.col("p_event_time_text").alias("event_time_text"))
-        bad = batch.filter(F.col("p_status") == P.STATUS_MALFORMED).select(
-            "partition", "offset", F.col("raw_key").alias("key"),
-            F.col("raw_value").alias("value"))
-        return {"decoded": ok, "quarantine": bad}
-
-    _start(staged.writeStream.foreachBatch(_batch_writer(out_dir, split)), checkpoint)
+    """Decode persons continuously; malformed records are only in the quarantine output."""
+    rows = person_stream(spark, source_dir, max_files)
+    _write(rows.select("partition", "offset", "key", "status", "name", "age", "birth_date",
+                       "event_time_text", "raw_key", "raw_value",
+                       _output(F.col("status") != P.STATUS_MALFORMED, "decoded")),
+           f"{out_dir}/persons", checkpoint, "output")
 
 
 def read_person_decode(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every record with its status; malformed ones are only in the quarantine table."""
-    bad = spark.read.parquet(f"{out_dir}/quarantine").select(
-        "partition", "offset", topics.utf8_text("key").alias("key"),
-        F.lit(P.STATUS_MALFORMED).alias("status"))
-    return (spark.read.parquet(f"{out_dir}/decoded").drop("batch_id")
-            .unionByName(bad, allowMissingColumns=True))
+    """Every record with its status, from both outputs."""
+    return spark.read.parquet(f"{out_dir}/persons").drop("raw_key", "raw_value", "output")
+
+
+_NUMBERED = ("partition int, offset long, key string, clock long, status string, "
+             "raw_key binary, raw_value binary, own long")
+
+
+def _number(key, batches: Iterator[pd.DataFrame], state: GroupState):
+    frames = list(batches)
+    if not frames:
+        return
+    count = state.get[0] if state.exists else 0
+    rows = pd.concat(frames).sort_values("offset")
+    own = (rows["status"] == P.STATUS_OK).cumsum() + count
+    state.update((int(own.iloc[-1]),))
+    yield rows.assign(own=own)
+
+
+def run_running_count(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                      max_files: int | None = None) -> None:
+    """Number every key's persons continuously within each partition.
+
+    These numbers never change, whatever other partitions bring later, so each
+    is written once; ``read_running_count`` brings partitions together.
+    """
+    rows = person_stream(spark, source_dir, max_files).where(
+        (F.col("status") == P.STATUS_MALFORMED)
+        | (F.col("status") == P.STATUS_OK) & F.col("key").isNotNull()).select(
+        "partition", "offset", "key", "clock", "status", "raw_key", "raw_value")
+    counted = (_landed(rows, f"{out_dir}/records", checkpoint)
+               .groupBy("key", "partition").applyInPandasWithState(
+                   _number, _NUMBERED, "n long", "append", GroupStateTimeout.NoTimeout))
+    _write(counted.withColumn("output", _output(F.col("status") == P.STATUS_OK, "counted")),
+           f"{out_dir}/counts", f"{checkpoint}/counts", "output")
+
+
+def read_running_count(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each person with its key's count so far.
+
+    A key in one partition has the numbers it was given there.  Where a key is in
+    several, its persons are counted in the order of the partitions' clocks, so
+    their counts are final once all partitions are read.
+    """
+    rows = (spark.read.parquet(f"{out_dir}/counts").where("output = 'counted'")
+            .select("partition", "offset", "key", F.timestamp_micros("clock").alias("clock"), "own"))
+    spread = (rows.groupBy("key").agg(F.min("partition").alias("a"), F.max("partition").alias("b"))
+              .where("a < b").select("key"))
+    shared = rows.join(spread, "key", "left_semi").withColumn(
+        "arrival", F.struct("clock", "partition", "offset"))
+    columns = ["partition", "offset", "key", "count"]
+    return (rows.join(spread, "key", "left_anti").withColumnRenamed("own", "count").select(*columns)
+            .union(ordered.running_count_by_key(shared, "key", "arrival", "clock", "count")
+                   .select(*columns)))
 
 
 def run_avro_export(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -117,26 +235,21 @@ def read_avro_export(spark: SparkSession, out_dir: str) -> DataFrame:
 
 _CLOCK_OUT = ("partition int, offset long, key string, status string, name string, age int, "
               "event_ms long, source string, time_error boolean")
-_CLOCK_STATE = "clock_ms long"
 
 
 def _assign_clock(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    clock = state.get[0] if state.exists else None
-    frames = [b for b in batches]
-    if not frames:
+    last, clock = state.get if state.exists else (-1, None)
+    rows = _new_records(batches, last)
+    if rows is None:
         return
-    rows = pd.concat(frames).sort_values("offset")
     error = rows["time_error"].astype(bool)
     payload = rows["payload_ms"].astype("Float64").mask(error)
-    seen = payload.cummax().ffill()
-    if clock is not None:
-        seen = seen.fillna(clock).clip(lower=clock)
+    seen = _largest_so_far(payload, clock)
     event_ms = payload.fillna(seen).mask(error)
     source = event_ms.notna().map({True: "clock", False: None}).mask(payload.notna(), "payload")
-    if len(seen) and pd.notna(seen.iloc[-1]):
-        clock = int(seen.iloc[-1])
+    end = seen.iloc[-1]
+    state.update((int(rows["offset"].iloc[-1]), None if pd.isna(end) else int(end)))
     rows = rows.assign(event_ms=event_ms.astype("Int64"), source=source)
-    state.update((clock,))
     yield rows[["partition", "offset", "key", "status", "name", "age", "event_ms", "source",
                 "time_error"]]
 
@@ -151,77 +264,68 @@ def timed_stream(spark: SparkSession, source_dir: str, max_files: int | None = N
     """
     text = F.col("event_time_text")
     valid = text.rlike(times.ISO_UTC_INSTANT)
-    staged = (person_stream(spark, source_dir, max_files)
+    staged = (decoded_stream(spark, source_dir, max_files)
               .filter(F.col("status").isin(P.STATUS_OK, P.STATUS_NULL))
               .withColumn("payload_ms", F.when(valid, F.unix_millis(F.try_to_timestamp(text))))
               .withColumn("time_error", text.isNotNull() & ~valid)
               .select("partition", "offset", "key", "status", "name", "age", "payload_ms",
                       "time_error"))
     assigned = staged.groupBy("partition").applyInPandasWithState(
-        _assign_clock, _CLOCK_OUT, _CLOCK_STATE, "append", GroupStateTimeout.NoTimeout)
+        _assign_clock, _CLOCK_OUT, "last long, clock long", "append", GroupStateTimeout.NoTimeout)
     return assigned.withColumn("event_time", F.timestamp_millis("event_ms"))
 
 
 def run_event_time_assign(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                           max_files: int | None = None) -> None:
-    """Assign event times continuously into ``timed`` and ``quarantine`` tables."""
-    def split(batch: DataFrame) -> dict[str, DataFrame]:
-        kept = batch.filter(~F.col("time_error") & F.col("event_ms").isNotNull())
-        return {"timed": kept.select("partition", "offset", "key", "event_time", "source"),
-                "quarantine": batch.filter(F.col("time_error")).select(
-                    "partition", "offset", "key")}
-    stream = timed_stream(spark, source_dir, max_files)
-    _start(stream.writeStream.foreachBatch(_batch_writer(out_dir, split)), checkpoint)
+    """Assign event times continuously; unreadable times go to the quarantine output."""
+    stream = timed_stream(spark, source_dir, max_files).where("time_error or event_ms is not null")
+    _write(stream.select("partition", "offset", "key", "event_time", "source",
+                         _output(~F.col("time_error"), "timed")),
+           f"{out_dir}/times", checkpoint, "output")
 
 
 def read_event_time_assign(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/timed").drop("batch_id")
+    return spark.read.parquet(f"{out_dir}/times").where("output = 'timed'").drop("output")
 
 
 # --- windows on the watermark ---------------------------------------------------------
 
-def _first_branch_events(spark: SparkSession, source_dir: str, grace_s: int,
-                         max_files: int | None) -> DataFrame:
+def _first_branch_events(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                         grace_s: int, max_files: int | None) -> DataFrame:
     """First-branch persons with an event time, watermarked by the grace.
 
-    In a stream a missing payload time falls back to the record's own timestamp,
-    which needs no per-partition state.  Records with an unreadable time are left
-    out; the event-time job quarantines them.
+    A missing time is the clock of the partition.  Records with an unreadable time
+    are left out; the event-time job quarantines them.
     """
-    text = F.col("event_time_text")
-    payload = F.when(text.rlike(times.ISO_UTC_INSTANT),
-                     times.truncate_to_millis(F.try_to_timestamp(text)))
-    rows = (topics.read_topic_stream(spark, source_dir, max_files)
-            .transform(records.decode_person_topic)
-            .dropDuplicates(["partition", "offset"])
-            .filter((F.col("status") == P.STATUS_OK)
-                    & F.col("key").isin(*persons.KEY_BRANCHES[0][1])
-                    & (text.isNull() | payload.isNotNull()))
-            .withColumn("event_time", F.coalesce(payload, F.col("timestamp"))))
-    return rows.withWatermark("event_time", f"{grace_s} seconds")
+    events = timed_stream(spark, source_dir, max_files).filter(
+        (F.col("status") == P.STATUS_OK) & F.col("key").isin(*persons.KEY_BRANCHES[0][1])
+        & ~F.col("time_error") & F.col("event_time").isNotNull()).select(
+        "partition", "offset", "key", "event_time")
+    return _landed(events, f"{out_dir}/events", checkpoint).withWatermark(
+        "event_time", f"{grace_s} seconds")
 
 
 def run_tumbling_count(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                        size_s: int = 30, grace_s: int = 10, max_files: int | None = None) -> None:
     """Count the first key branch in tumbling windows, each emitted once it closes."""
-    events = _first_branch_events(spark, source_dir, grace_s, max_files)
+    events = _first_branch_events(spark, source_dir, out_dir, checkpoint, grace_s,
+                                  max_files)
     counts = events.groupBy("key", F.window("event_time", f"{size_s} seconds")).count()
     out = counts.select("key", F.col("window.start").alias("window_start"),
                         F.col("window.end").alias("window_end"), "count")
-    _start(out.writeStream.outputMode("append").format("parquet")
-           .option("path", f"{out_dir}/counts"), checkpoint)
+    _write(out, f"{out_dir}/counts", f"{checkpoint}/counts")
 
 
 def run_session_count(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                       gap_s: int = 5, grace_s: int = 10, max_files: int | None = None) -> None:
     """Count sessions of the first key branch, each emitted once it closes."""
-    events = _first_branch_events(spark, source_dir, grace_s, max_files)
+    events = _first_branch_events(spark, source_dir, out_dir, checkpoint, grace_s,
+                                  max_files)
     sessions = events.groupBy("key", F.session_window("event_time", f"{gap_s} seconds")).agg(
         F.count(F.lit(1)).alias("count"), F.max("event_time").alias("window_end"))
     out = sessions.select("key", F.col("session_window.start").alias("window_start"),
                           "window_end", "count")
-    _start(out.writeStream.outputMode("append").format("parquet")
-           .option("path", f"{out_dir}/sessions"), checkpoint)
+    _write(out, f"{out_dir}/sessions", f"{checkpoint}/sessions")
 
 
 _SLIDE_OUT = "key string, window_start_ms long, window_end_ms long, count long"
@@ -265,13 +369,13 @@ def run_sliding_count(spark: SparkSession, source_dir: str, out_dir: str, checkp
     Each key keeps the times that a window still open could hold; a window is
     emitted when the watermark reaches its end, and older times are evicted.
     """
-    events = _first_branch_events(spark, source_dir, grace_s, max_files).withColumn(
+    events = _first_branch_events(spark, source_dir, out_dir, checkpoint, grace_s,
+                                  max_files).withColumn(
         "ms", F.unix_millis("event_time"))
     out = events.select("key", "ms", "event_time").groupBy("key").applyInPandasWithState(
         _slide_fn(diff_s * SECOND), _SLIDE_OUT, _SLIDE_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
-    _start(out.writeStream.outputMode("append").format("parquet")
-           .option("path", f"{out_dir}/sliding"), checkpoint)
+    _write(out, f"{out_dir}/sliding", f"{checkpoint}/sliding")
 
 
 _HOLD_OUT = "key string, window_start_ms long, count long, emitted_at_ms long"
@@ -317,33 +421,39 @@ def run_suppressed_count(spark: SparkSession, source_dir: str, out_dir: str, che
     so emissions come no earlier than in a replay of the partition clock.
     """
     size_ms = size_s * SECOND
-    events = _first_branch_events(spark, source_dir, grace_s, max_files).withColumn(
+    events = _first_branch_events(spark, source_dir, out_dir, checkpoint, grace_s,
+                                  max_files).withColumn(
         "ms", F.unix_millis("event_time"))
     keyed = events.withColumn("window_start_ms", F.col("ms") - F.pmod(F.col("ms"), F.lit(size_ms)))
     out = keyed.select("key", "window_start_ms", "ms", "event_time").groupBy(
         "key", "window_start_ms").applyInPandasWithState(
         _hold_fn(size_ms, grace_s * SECOND, hold_s * SECOND), _HOLD_OUT, _HOLD_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
-    _start(out.writeStream.outputMode("append").format("parquet")
-           .option("path", f"{out_dir}/emissions"), checkpoint)
+    _write(out, f"{out_dir}/emissions", f"{checkpoint}/emissions")
 
 
 # --- joins followed by state per key ---------------------------------------------------
 
-def _join_stream(spark: SparkSession, source_dir: str, window_s: int,
-                 max_files: int | None) -> DataFrame:
-    rows = (person_stream(spark, source_dir, max_files)
-            .filter((F.col("status") == P.STATUS_OK) & F.col("key").isNotNull())
-            .withWatermark("timestamp", "24 hours"))
-    cols = ["key", "partition", "offset", "name", "age", "timestamp"]
+def _join_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                 window_s: int, max_files: int | None) -> DataFrame:
+    """Pairs within the window; a record too far behind its own partition joins nothing."""
+    persons_ = decoded_stream(spark, source_dir, max_files).filter(
+        (F.col("status") == P.STATUS_OK) & F.col("key").isNotNull()).select(
+        "key", "partition", "offset", "name", "age", "timestamp")
+    behind = F.floor(F.col("before") / 1000) - F.unix_millis("timestamp")
+    on_time = in_order(persons_).filter(
+        F.coalesce(behind <= window_s * SECOND + JOIN_GRACE_MS, F.lit(True)))
+    rows = _landed(on_time, f"{out_dir}/persons", checkpoint).withWatermark(
+        "timestamp", PARTITION_LAG)
+    cols = ["key", "partition", "offset", "name", "age", "timestamp", "clock"]
     left = rows.filter(F.col("age") >= persons.AGE_SPLIT).select(
         *[F.col(c).alias("l_" + c) for c in cols])
     right = rows.filter(F.col("age") < persons.AGE_SPLIT).select(
         *[F.col(c).alias("r_" + c) for c in cols])
-    cond = ((F.col("l_key") == F.col("r_key"))
-            & (F.col("r_timestamp") >= F.col("l_timestamp") - F.expr(f"INTERVAL {window_s} SECONDS"))
-            & (F.col("r_timestamp") <= F.col("l_timestamp") + F.expr(f"INTERVAL {window_s} SECONDS")))
-    return left.join(right, cond, "inner")
+    width = F.expr(f"INTERVAL {window_s} SECONDS")
+    return left.join(right, (F.col("l_key") == F.col("r_key"))
+                     & (F.col("r_timestamp") >= F.col("l_timestamp") - width)
+                     & (F.col("r_timestamp") <= F.col("l_timestamp") + width), "inner")
 
 
 _COUNT_OUT = "key string, pairs long"
@@ -366,11 +476,10 @@ def run_join_pair_count(spark: SparkSession, source_dir: str, out_dir: str, chec
     The count after the join lives in the state store of a keyed stateful
     step; each batch emits the new count of every key that changed.
     """
-    pairs = _join_stream(spark, source_dir, window_s, max_files)
+    pairs = _join_stream(spark, source_dir, out_dir, checkpoint, window_s, max_files)
     counts = pairs.select(F.col("l_key").alias("key")).groupBy("key").applyInPandasWithState(
         _count_fn, _COUNT_OUT, _COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
-    _start(counts.writeStream.outputMode("append").format("parquet")
-           .option("path", f"{out_dir}/updates"), checkpoint)
+    _write(counts, f"{out_dir}/updates", f"{checkpoint}/updates")
 
 
 def read_join_pair_count(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -378,73 +487,83 @@ def read_join_pair_count(spark: SparkSession, out_dir: str) -> DataFrame:
     return updates.groupBy("key").agg(F.max("pairs").alias("pairs"))
 
 
-_LATEST_OUT = ("key string, left_partition int, left_offset long, right_partition int, "
-               "right_offset long, left_name string, left_age int, right_name string, "
-               "right_age int, rank_ms long, rank_partition int, rank_offset long, "
-               "other_ms long, other_offset long")
-_LATEST_STATE = _LATEST_OUT
+_LATEST = ("key string, left_partition int, left_offset long, right_partition int, "
+           "right_offset long, left_name string, left_age int, right_name string, "
+           "right_age int, later_clock long, later_partition int, later_offset long, "
+           "other_clock long, other_partition int, other_offset long, update_no long")
+_ARRIVAL = ["later_clock", "later_partition", "later_offset",
+            "other_clock", "other_partition", "other_offset"]
 
 
 def _latest_fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    frames = [b for b in batches]
+    frames = list(batches)
     if not frames:
         return
-    cand = pd.concat(frames)
+    best = pd.concat(frames).sort_values(_ARRIVAL).tail(1)
+    number = 0
     if state.exists:
-        cand = pd.concat([cand, pd.DataFrame([state.get], columns=cand.columns)])
-    best = cand.sort_values(["rank_ms", "rank_partition", "rank_offset", "other_ms",
-                             "other_offset"]).iloc[-1]
-    state.update(tuple(best.tolist()))
-    yield pd.DataFrame([best.tolist()], columns=cand.columns)
+        held = pd.DataFrame([state.get], columns=best.columns)
+        number = int(held["update_no"].iloc[0])
+        if tuple(best[_ARRIVAL].iloc[0]) <= tuple(held[_ARRIVAL].iloc[0]):
+            return
+    best = best.assign(update_no=number + 1)
+    state.update(tuple(None if pd.isna(v) else v for v in best.astype(object).iloc[0]))
+    yield best
 
 
 def run_latest_pair_store(spark: SparkSession, source_dir: str, out_dir: str,
                           checkpoint: str, window_s: int = 60,
                           max_files: int | None = None) -> None:
-    """Maintain the latest pair per key; write updates and a changelog per batch id."""
-    pairs = _join_stream(spark, source_dir, window_s, max_files)
-    l_later = F.struct("l_timestamp", "l_partition", "l_offset") > \
-        F.struct("r_timestamp", "r_partition", "r_offset")
+    """Maintain the latest pair per key; every batch writes the pairs that changed."""
+    pairs = _join_stream(spark, source_dir, out_dir, checkpoint, window_s, max_files)
+    left, right = (F.struct(*[F.col(f"{side}_{c}").alias(c)
+                              for c in ("clock", "partition", "offset")]) for side in "lr")
     ranked = pairs.select(
         F.col("l_key").alias("key"), F.col("l_partition").alias("left_partition"),
         F.col("l_offset").alias("left_offset"), F.col("r_partition").alias("right_partition"),
         F.col("r_offset").alias("right_offset"), F.col("l_name").alias("left_name"),
         F.col("l_age").alias("left_age"), F.col("r_name").alias("right_name"),
         F.col("r_age").alias("right_age"),
-        F.unix_millis(F.when(l_later, F.col("l_timestamp")).otherwise(F.col("r_timestamp")))
-        .alias("rank_ms"),
-        F.when(l_later, F.col("l_partition")).otherwise(F.col("r_partition")).alias("rank_partition"),
-        F.when(l_later, F.col("l_offset")).otherwise(F.col("r_offset")).alias("rank_offset"),
-        F.unix_millis(F.when(l_later, F.col("r_timestamp")).otherwise(F.col("l_timestamp")))
-        .alias("other_ms"),
-        F.when(l_later, F.col("r_offset")).otherwise(F.col("l_offset")).alias("other_offset"))
+        *[F.greatest(left, right)[c].alias(f"later_{c}") for c in ("clock", "partition", "offset")],
+        *[F.least(left, right)[c].alias(f"other_{c}") for c in ("clock", "partition", "offset")],
+        F.lit(0).cast("long").alias("update_no"))
     latest = ranked.groupBy("key").applyInPandasWithState(
-        _latest_fn, _LATEST_OUT, _LATEST_STATE, "append", GroupStateTimeout.NoTimeout)
-
-    def split(batch: DataFrame) -> dict[str, DataFrame]:
-        pair = F.struct(F.struct(F.col("left_name").alias("name"),
-                                 F.col("left_age").alias("age")).alias("key1"),
-                        F.struct(F.col("right_name").alias("name"),
-                                 F.col("right_age").alias("age")).alias("key2"))
-        changelog = batch.select(F.col("key").cast("binary").alias("key"), F.to_json(
-            F.struct(F.create_map(F.col("key"), pair).alias("aggregateMap"))).cast("binary")
-            .alias("value"))
-        return {"updates": batch, "changelog": changelog}
-
-    _start(latest.writeStream.foreachBatch(_batch_writer(out_dir, split)), checkpoint)
+        _latest_fn, _LATEST, _LATEST, "append", GroupStateTimeout.NoTimeout)
+    _write(latest, f"{out_dir}/updates", f"{checkpoint}/updates")
 
 
 def read_latest_pair_store(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The store as of the last batch: each key's update from the greatest batch id."""
+    """The store as of the last batch: each key's last update."""
     updates = spark.read.parquet(f"{out_dir}/updates")
     cols = ["left_partition", "left_offset", "right_partition", "right_offset", "left_name",
             "left_age", "right_name", "right_age"]
-    best = updates.groupBy("key").agg(F.max_by(F.struct(*cols), F.struct(
-        "batch_id", "rank_ms", "rank_partition", "rank_offset", "other_ms", "other_offset"))
-        .alias("_b"))
+    best = updates.groupBy("key").agg(F.max_by(F.struct(*cols), "update_no").alias("_b"))
     return best.select("key", *[F.col(f"_b.{c}").alias(c) for c in cols])
 
 
+def write_latest_pair_changelog(spark: SparkSession, out_dir: str, topic_dir: str,
+                                partitions: int = 8) -> None:
+    """The store's updates as a changelog topic, from which the restore job rebuilds it.
+
+    A key's updates lie in one partition in the order they were made.
+    """
+    pair = F.struct(*[F.struct(F.col(f"{side}_name").alias("name"),
+                               F.col(f"{side}_age").alias("age")).alias(name)
+                      for side, name in (("left", "key1"), ("right", "key2"))])
+    place = F.xxhash64("key")
+    updates = spark.read.parquet(f"{out_dir}/updates").select(
+        "key", "update_no", PR.store_value_json(F.col("key"), pair).cast("binary").alias("value"),
+        F.timestamp_micros("later_clock").alias("timestamp"),
+        F.pmod(place, F.lit(partitions)).cast("int").alias("partition"),
+        F.pmod(F.shiftright(place, 16), F.lit(4096)).alias("_b"))
+    placed = ordered.running_aggregate(updates, ["partition"], "_b", ["key", "update_no"],
+                                       F.lit(1), "sum", "offset")
+    placed.select(F.col("key").cast("binary").alias("key"), "value",
+                  F.lit(f"{tables.STORE_NAME}-changelog").alias("topic"), "partition",
+                  (F.col("offset") - 1).cast("long").alias("offset"), "timestamp").write.parquet(
+        topics.table_path(topic_dir, tables.STORE_CHANGELOG))
+
+
 def lookup_latest_pair(spark: SparkSession, out_dir: str, key: str) -> DataFrame:
     """The latest pair of one key, as of the batches written so far."""
     return read_latest_pair_store(spark, out_dir).filter(F.col("key") == key)
@@ -454,9 +573,7 @@ def compact_latest_pair_store(spark: SparkSession, out_dir: str, path: str) -> D
     """Write the store's current content once, keyed by key, and return it.
 
     Readers of a compacted store read one row per key instead of merging
-    every batch's updates; the batch folders can then be retired by whoever
-    owns them.
+    every batch's updates.
     """
-    from keyedstreams.plans.tables import write_store
-    write_store(read_latest_pair_store(spark, out_dir), path)
+    tables.write_store(read_latest_pair_store(spark, out_dir), path)
     return spark.read.parquet(path)

@@ -9,6 +9,7 @@ import os
 import pyarrow.parquet as pq
 
 from keyedstreams.plans import avro
+from tests.helpers import at, person_json, write_topic
 
 
 def _varint(buf: bytes, pos: int) -> tuple[int, int]:
@@ -81,3 +82,40 @@ def test_matches_python_reader(spark, sf01):
     assert got == expected
     statuses = {v[1] for v in got.values()}
     assert {"ok", "null", "malformed", "unknown_schema"} <= statuses
+
+
+def test_topic_export_is_read_back_by_its_schema(spark, scratch):
+    person = {"name": "PersonRecord", "type": "record", "fields": [
+        {"name": "name", "type": "string"}, {"name": "age", "type": "int"},
+        {"name": "birthDate", "type": ["null", {"type": "int", "logicalType": "date"}]}]}
+    swapped = person | {"fields": [*person["fields"][:2], {
+        "name": "birthDate", "type": [{"type": "int", "logicalType": "date"}, "null"]}]}
+    older = person | {"fields": person["fields"][:2]}
+    rows = [("k", person_json("Zoë", 40, "2001-02-03T00:00:00Z"), 0, 0, at(0)),
+            (None, person_json("", -7, "1950-01-01T00:00:00Z"), 0, 1, at(1)),
+            ("k", person_json("x" * 300, 2 ** 31 - 1), 0, 2, at(2)),
+            ("k", person_json(None, 1), 0, 3, at(3)), ("k", b"{", 0, 4, at(4))]
+    for number, newest in enumerate((person, swapped)):
+        folder = f"{scratch}/{number}"
+        write_topic(spark, folder, "person_topic", rows)
+        spark.createDataFrame(
+            [(7, avro.PERSON_SUBJECT, 1, json.dumps(person)),
+             (300, avro.PERSON_SUBJECT, 2, json.dumps(newest)),
+             (301, avro.PERSON_SUBJECT, 3, json.dumps(older)), (302, "other", 9, json.dumps(person))],
+            "schema_id int, subject string, version int, schema_text string").write.parquet(
+            f"{folder}/schema_registry.parquet")
+        out = avro.person_avro_topic_export(spark, folder, out_dir=f"{folder}/out")
+        frames = {r["offset"]: bytes(r["value"]) for r in out.collect()}
+        assert sorted(frames) == [0, 1, 2]
+        assert all(f[:5] == b"\0" + (300).to_bytes(4, "big") for f in frames.values())
+        found = [[], [], []]
+        for offset, frame in frames.items():
+            pos = 5
+            for field in newest["fields"]:
+                value, pos = _read(frame, pos, field["type"])
+                found[offset].append(value)
+            assert pos == len(frame)
+        assert found == [["Zoë", 40, dt.date(2001, 2, 3)], ["", -7, dt.date(1950, 1, 1)],
+                         ["x" * 300, 2 ** 31 - 1, None]]
+        assert spark.read.parquet(f"{folder}/out/rejected").count() == 1
+        assert spark.read.parquet(f"{folder}/out/quarantine").count() == 1

@@ -8,6 +8,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from keyedstreams.plans import tables
 from keyedstreams.streaming import jobs
 from tests.helpers import at, iso, person_json, write_topic
 
@@ -29,8 +30,10 @@ def test_malformed_records_are_only_in_quarantine(spark, scratch):
     found = sorted((r["key"], r["status"], r["name"])
                    for r in jobs.read_person_decode(spark, out).collect())
     assert found == [("a", "ok", "ann"), ("b", "malformed", None), ("c", "null", None)]
-    decoded = spark.read.parquet(f"{out}/decoded")
+    decoded = spark.read.parquet(f"{out}/persons").where("output = 'decoded'")
     assert decoded.where("status = 'malformed'").count() == 0
+    assert [tuple(r) for r in jobs.read_quarantine(spark, f"{out}/persons").collect()] == [
+        (0, 1, b"b", b"{")]
 
 
 def test_event_times_keep_their_clock_over_a_restart(spark, scratch):
@@ -57,3 +60,48 @@ def test_unreadable_times_are_not_counted(spark, scratch, run, table):
                                        [row(3, iso(500))], [row(4, iso(900))]])
     closed = spark.read.parquet(f"{out}/{table}").where(F.col("window_start") < at(100))
     assert [r["count"] for r in closed.collect()] == [2]
+
+
+def test_running_counts_follow_the_clocks_of_all_partitions(spark, scratch):
+    def row(partition, offset, seconds, key="a", value=person_json()):
+        return (key, value, partition, offset, at(seconds))
+
+    # Partition 1 is read after partition 0 although its records are older.
+    out = replay(spark, scratch, jobs.run_running_count, [
+        [row(0, 0, 50), row(0, 1, 10), row(0, 2, 60, "b")],
+        [row(0, 1, 10), row(0, 3, 90), row(1, 0, 20), row(1, 1, 30, value=b"{")],
+        [row(1, 2, 70), row(0, 4, 95, "b")]])
+    found = jobs.read_running_count(spark, out).select("partition", "offset", "key", "count")
+    assert sorted(map(tuple, found.collect())) == [
+        (0, 0, "a", 2), (0, 1, "a", 3), (0, 2, "b", 1), (0, 3, "a", 5), (0, 4, "b", 2),
+        (1, 0, "a", 1), (1, 2, "a", 4)]
+    assert jobs.read_quarantine(spark, f"{out}/counts").count() == 1
+
+
+def test_join_grace_is_that_of_each_partition(spark, scratch):
+    day = 24 * 3600
+
+    def row(partition, offset, seconds, age, key="a"):
+        return (key, person_json(age=age), partition, offset, at(seconds))
+
+    # Partition 1 is three days behind and joins; a record late in partition 0 doesn't.
+    out = replay(spark, scratch, jobs.run_join_pair_count, [
+        [row(0, 0, 0, 40), row(0, 1, 3 * day, 40)],
+        [row(0, 2, 5, 20), row(1, 0, 10, 20), row(0, 3, 3 * day + 30, 20)]])
+    assert [tuple(r) for r in jobs.read_join_pair_count(spark, out).collect()] == [("a", 2)]
+
+
+def test_store_is_rebuilt_from_the_changelog_of_a_stream(spark, scratch):
+    def row(offset, seconds, name, age, key="a"):
+        return (key, person_json(name, age), 0, offset, at(seconds))
+
+    out = replay(spark, scratch, jobs.run_latest_pair_store, [
+        [row(0, 0, "old", 40), row(1, 9, "young", 20), row(2, 9, "other", 50, "b")],
+        [row(3, 5, "late", 20), row(4, 12, "kid", 10, "b")]])
+    store = jobs.read_latest_pair_store(spark, out).select("key", "left_name", "right_name")
+    # The later offset wins although its time is earlier.
+    want = [("a", "old", "late"), ("b", "other", "kid")]
+    assert sorted(map(tuple, store.collect())) == want
+    jobs.write_latest_pair_changelog(spark, out, f"{scratch}/log")
+    rebuilt = tables.store_restore_from_changelog(spark, f"{scratch}/log")
+    assert sorted(map(tuple, rebuilt.select("key", "left_name", "right_name").collect())) == want
