@@ -11,6 +11,7 @@ is all that a job keeps to drop copies (see ``in_order``).
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -345,7 +346,7 @@ def _slide_fn(diff_ms: int):
         for e in ends:
             if e > wm or (emitted is not None and e <= emitted):
                 continue
-            n = sum(1 for t in times_ if e - diff_ms <= t <= e)
+            n = bisect_right(times_, e) - bisect_left(times_, e - diff_ms)
             if n:
                 out.append((key[0], e - diff_ms, e, n))
                 emitted = e if emitted is None else max(emitted, e)
