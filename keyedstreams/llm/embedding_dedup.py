@@ -19,23 +19,37 @@ from keyedstreams.llm.components import connected_components, forest, saved
 
 #: Rows of one list compared at once; longer lists are dealt out in blocks.
 BLOCK = 2048
+#: Steps in which the share of sampled rows is set.
+_DRAWS = 1 << 30
 
 
-def choose_pivots(rows: DataFrame, count: int, seed: int = 5) -> np.ndarray:
-    """``count`` unit vectors to index by, from a sample of at most four times as many rows.
+def choose_pivots(rows: DataFrame, lengths: dict[int, tuple[int, int]],
+                  seed: int = 5) -> dict[int, np.ndarray]:
+    """Unit vectors to index by, for each vector length.
 
-    Sampled vectors close to an earlier one are passed over, so that a large group
-    of near duplicates doesn't take up the pivots; random directions fill the gaps.
+    ``lengths`` gives the number of rows and of pivots of each.  The pivots come from a
+    sample of about four times as many rows.  Sampled vectors close to an earlier one
+    are passed over, so that a large group of near duplicates doesn't take up the
+    pivots; random directions fill the gaps.
     """
-    sample = (rows.select("id", "unit").orderBy(F.xxhash64("id", F.lit(seed)), "id")
-              .limit(4 * count).collect())
-    if not sample:
-        return np.zeros((0, 0))
-    width = max(len(r["unit"]) for r in sample)
-    units = np.array([r["unit"] for r in sample if len(r["unit"]) == width])
+    if not lengths:
+        return {}
+    drawn = F.map_from_arrays(F.array(*map(F.lit, lengths)), F.array(
+        *[F.lit(min(1.0, 4 * count / n) * _DRAWS) for n, count in lengths.values()]))
+    order = F.xxhash64("id", F.lit(seed))
+    sample = (rows.where(F.pmod(order, F.lit(_DRAWS)) < drawn[F.size("unit")])
+              .select("unit").orderBy(order, "id").collect())
+    units: dict[int, list] = {length: [] for length in lengths}
+    for row in sample:
+        units[len(row["unit"])].append(row["unit"])
+    return {length: _spread(np.array(units[length]).reshape(-1, length), count, seed)
+            for length, (_, count) in lengths.items()}
+
+
+def _spread(units: np.ndarray, count: int, seed: int) -> np.ndarray:
     close = np.tril(units @ units.T > 0.8, -1)
     pivots = units[~close.any(axis=1)][:count]
-    random = np.random.default_rng(seed).normal(size=(count - len(pivots), width))
+    random = np.random.default_rng(seed).normal(size=(count - len(pivots), units.shape[1]))
     return np.concatenate([pivots, random / np.linalg.norm(random, axis=1, keepdims=True)])
 
 
@@ -62,13 +76,15 @@ def near_duplicates(df: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     links, ``component_id`` is the smallest id that links lead to, and ``kept``
     marks the vector that has it.  Vectors that are null, zero, or hold null or
     non-finite numbers link with nothing, nor do vectors of different lengths.
-    Ids must be unique.  By default there are as many pivots as four times the
-    root of the number of vectors, so that lists grow with that root too.
+    Ids must be unique.  Each vector length has its own pivots, by default as many
+    as four times the root of its number of vectors, so that lists grow with that
+    root too.
     """
     units = saved(_unit_vectors(df, id_col, vector_col))
-    pivots = pivots or max(16, ceil(4 * sqrt(units.count())))
-    points = choose_pivots(units, pivots)
-    entries = saved(_entries(units, points, min(nearest, len(points)), shared))
+    counts = units.groupBy(F.size("unit").alias("length")).agg(F.count("*").alias("n"))
+    lengths = {r["length"]: (r["n"], pivots or max(16, ceil(4 * sqrt(r["n"]))))
+               for r in counts.where("n > 1").orderBy("length").collect()}
+    entries = saved(_entries(units, choose_pivots(units, lengths), nearest, shared))
     sizes = entries.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
     dealt = (entries.join(F.broadcast(sizes), "pivot")  # one row for each pivot
              .withColumn("own", F.pmod(F.xxhash64("id"), F.col("n")).cast("int"))
@@ -88,9 +104,11 @@ def near_duplicates(df: DataFrame, id_col: str = "vec_id", vector_col: str = "em
 _FOUND = StructType([StructField(c, LongType()) for c in ("id", "root", "n")])
 
 
-def _entries(units: DataFrame, points: np.ndarray, nearest: int, shared: int) -> DataFrame:
+def _entries(units: DataFrame, points: dict[int, np.ndarray], nearest: int,
+             shared: int) -> DataFrame:
     """A row for each list that a vector is in.
 
+    The pivots are numbered through over all lengths, so a list has vectors of one.
     Of a pair's shared pivots the smallest has at least ``shared`` - 1 others after
     it, so each vector's largest ``shared`` - 1 pivots need no entry.
     """
@@ -98,21 +116,26 @@ def _entries(units: DataFrame, points: np.ndarray, nearest: int, shared: int) ->
                          StructField("near", ArrayType(LongType())),
                          StructField("unit", ArrayType(DoubleType()))])
 
+    first = dict(zip(points, np.cumsum([0, *map(len, points.values())]).tolist()))
+
     def run(batches):
         for batch in batches:
             ids = batch.column("id").to_numpy(zero_copy_only=False)
             vectors = batch.column("unit").to_pylist()
-            fits = [i for i, v in enumerate(vectors) if len(v) == points.shape[1]]
-            if not fits:
-                continue
-            matrix = np.array([vectors[i] for i in fits])
-            near = np.sort(np.argsort(-(matrix @ points.T), axis=1, kind="stable")[:, :nearest])
-            listed = near[:, :max(1, nearest - shared + 1)]
-            row = np.repeat(np.arange(len(fits)), listed.shape[1])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(listed.ravel(), pa.int64()), pa.array(ids[fits][row], pa.int64()),
-                 _lists(near[row], pa.int64()), _lists(matrix[row], pa.float64())],
-                names=["pivot", "id", "near", "unit"])
+            by_length: dict[int, list[int]] = {}
+            for i, vector in enumerate(vectors):
+                by_length.setdefault(len(vector), []).append(i)
+            for length in by_length.keys() & points.keys():
+                fits = by_length[length]
+                matrix = np.array([vectors[i] for i in fits])
+                order = np.argsort(-(matrix @ points[length].T), axis=1, kind="stable")
+                near = first[length] + np.sort(order[:, :nearest])
+                listed = near[:, :max(1, near.shape[1] - shared + 1)]
+                row = np.repeat(np.arange(len(fits)), listed.shape[1])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(listed.ravel(), pa.int64()), pa.array(ids[fits][row], pa.int64()),
+                     _lists(near[row], pa.int64()), _lists(matrix[row], pa.float64())],
+                    names=["pivot", "id", "near", "unit"])
 
     return units.mapInArrow(run, schema)
 

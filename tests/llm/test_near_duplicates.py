@@ -93,6 +93,18 @@ def test_embeddings_against_brute_force(spark, monkeypatch, block):
     assert embedding_dedup.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_embeddings_of_every_length_are_compared(spark):
+    """A single longer vector hides no other, and each of two usual lengths finds its copies."""
+    rng = np.random.default_rng(3)
+    short, long = (np.repeat(rng.normal(size=(20, n)), 2, axis=0).tolist() for n in (24, 32))
+    for vectors in ([*short, [1.0] * 25], [*short, *long]):
+        df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+        found = {r["vec_id"]: (r["n_links"], r["component_id"])
+                 for r in embedding_dedup.near_duplicates(df).collect()}
+        assert found == {i: (1, i - i % 2) if i < len(vectors) // 2 * 2 else (0, i)
+                         for i in range(len(vectors))}
+
+
 def test_mix_reaches_targets(spark):
     sources = ["b", "a", "a", "a", "a", None, "ä"]
     rows = [(i, "w " * (1 + i % 5), sources[i % 7], "x") for i in range(7000)]
