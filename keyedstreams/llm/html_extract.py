@@ -43,6 +43,10 @@ BAD_NAMES = frozenset(
     "consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation "
     "newsletter notice pagination popup promo promoted related reply replies respond share sharing "
     "sidebar social sponsor sponsored subscribe subscription toolbar widget".split())
+#: Names that begin or end like this tell what an element has or does, not what it is.
+STATE_STARTS = frozenset("has have hide is no not with without".split())
+STATE_ENDS = frozenset("active closed collapsed disabled enabled expanded hidden off on open "
+                       "visible".split())
 NAMED_GOOD, NAMED_BAD, HEADING, LINKED, PER_WORD, PLAIN = 1.5, -9.0, 2.0, -4.0, 0.05, -0.5
 MOST_WORDS = 40
 #: Smoothness between neighbours, times the shared part of their places in the page,
@@ -134,15 +138,36 @@ def _evidence(kinds: dict[str, float], tag: str, attributes: str) -> dict[str, f
     if tag in ("h1", "h2", "h3", "h4", "h5", "h6"):
         found["heading"] = HEADING
     if attributes and tag not in ("html", "body"):
-        names = {part.lower() for groups in _NAMES.findall(attributes)
-                 for part in _NAME_PARTS.findall(" ".join(groups))}
-        if names & BAD_NAMES:
-            found["bad"] = NAMED_BAD
-        elif names & GOOD_NAMES:
-            found["good"] = NAMED_GOOD
+        named = _named(attributes, tag in ("article", "main"))
+        if named:
+            found["good" if named > 0 else "bad"] = named
+    if tag == "main":
+        return found   # what is around a page's main part says nothing about it
     return kinds | found if found else kinds
 
 
+def _named(attributes: str, good: bool) -> float:
+    """The evidence of an element's names; ``good`` if its tag already speaks for content.
+
+    A name made up of bad words alone decides.  A bad word that is only part of a name,
+    as in ``tag-social``, counts if nothing else about the element is good.
+    """
+    named_good = part_bad = False
+    for groups in _NAMES.findall(attributes):
+        for name in " ".join(groups).split():
+            parts = [part.lower() for part in _NAME_PARTS.findall(name)]
+            if not parts or len(parts) > 1 and (parts[0] in STATE_STARTS or parts[-1] in STATE_ENDS):
+                continue
+            bad = [part in BAD_NAMES for part in parts]
+            if all(bad):
+                return NAMED_BAD
+            part_bad |= any(bad)
+            named_good |= not any(bad) and not GOOD_NAMES.isdisjoint(parts)
+    if named_good:
+        return NAMED_GOOD
+    return NAMED_BAD if part_bad and not good else 0.0
+
+
 def evidence(block: Block) -> float:
     """The classifier's score of a block: positive for content, negative for boilerplate."""
     words = min(block.text.count(" ") + 1, MOST_WORDS)

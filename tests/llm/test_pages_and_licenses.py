@@ -62,6 +62,17 @@ def test_main_text_of_pages(spark):
     assert html_extract.extract_text(pages.limit(0)).count() == 0
 
 
+def test_names_are_judged_as_a_whole():
+    text = "word " * 40 + "end."
+    for opening in ('<div class="content no-sidebar"><article>', '<article class="post comments-open">',
+                    '<article class="post-7 post tag-social category-ads">', '<main class="hasSidebar">',
+                    '<div class="page sidebar-right"><main>', '<div id="content" class="menu-left">'):
+        assert html_extract.main_text(f"<body>{opening}<p>{text}</p>") == text, opening
+    for opening in ('<div class="site-footer">', '<div class="main-nav">', '<article class="comment">',
+                    '<div id="post-comments"><article class="post">', '<div class="menu menu-open">'):
+        assert html_extract.main_text(f"<body>{opening}<p>{text}</p>") == "", opening
+
+
 def test_cut_has_the_least_cost():
     scores, edges = [3.0, -1.0, 2.0, -5.0, 0.5, -0.25], [
         (0, 1, 2.0), (1, 2, 0.5), (2, 3, 1.5), (3, 4, 1.0), (4, 5, 0.5), (0, 2, 1.0)]
