@@ -21,8 +21,9 @@ from keyedstreams.llm.batches import append_columns
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|textarea|noscript|iframe|template|svg|select|button|object)"
-    r"\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    # What these hold is no markup, so only their own end tag ends them.
+    r"|<(?P<raw>script|style|title|textarea|iframe)(?=[\s/>])(?!(?:[^>]*[\s\"'])?/>)"
+    r"[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|</?[a-z!?][^>]*(?:>|\Z)", re.I | re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -30,6 +31,11 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s "
                     "samp small span strike strong sub sup time tt u var wbr".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements whose text is no part of the page's.
+_SKIPPED = frozenset("button iframe noscript object script select style svg template textarea "
+                     "title".split())
+#: Tags that can't stand in a button, list of options or drawing: one left open ends there.
+_ENDS_SKIPPED = frozenset("article blockquote dl h1 h2 h3 h4 h5 h6 main ol p section table ul".split())
 #: Elements that end when one of the same kind begins.
 _CLOSES = {"p": "p", "li": "li", "tr": "tr", "td": "td th", "th": "td th", "dt": "dt dd",
            "dd": "dt dd", "option": "option"}
@@ -77,6 +83,7 @@ def find_blocks(html: str) -> list[Block]:
     here = Element("", None)
     parts: list[str] = []
     linked, links, at = 0, 0, 0
+    skipped: list[str] = []   # the open elements from a skipped one inwards
 
     def finish() -> None:
         nonlocal linked
@@ -88,7 +95,7 @@ def find_blocks(html: str) -> list[Block]:
 
     def add(data: str) -> None:
         nonlocal linked
-        if data:
+        if data and not skipped:
             parts.append(unescape(data))
             if links:
                 linked += len(data.strip())
@@ -99,6 +106,26 @@ def find_blocks(html: str) -> list[Block]:
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
+        if (skipped and not token["end"] and skipped[0] in ("button", "select", "svg")
+                and (tag in _ENDS_SKIPPED and not {"div", "foreignobject"} & set(skipped)
+                     or tag == skipped[0] != "svg")):
+            skipped.clear()
+        if skipped:
+            if not token["end"]:
+                if tag not in _EMPTY and not _self_closed(token["attributes"]):
+                    skipped.append(tag)
+                continue
+            if tag in skipped:
+                while skipped.pop() != tag:
+                    pass
+                continue
+            if tag in _EMPTY:
+                continue
+            skipped.clear()   # the end of an element around it
+        if tag in _SKIPPED:
+            if not token["end"]:
+                skipped[:] = [] if _self_closed(token["attributes"]) else [tag]
+            continue
         if tag == "a":
             links = 0 if token["end"] else 1
         if tag in _INLINE:
@@ -119,6 +146,14 @@ def find_blocks(html: str) -> list[Block]:
     return blocks
 
 
+def _self_closed(attributes: str) -> bool:
+    """Whether a tag ends with a slash that isn't part of an unquoted value."""
+    if not attributes.endswith("/"):
+        return False
+    last = attributes.split()[-1]
+    return "=" not in last or last[-2] in "\"'"
+
+
 def _closed(here: Element, tags: Sequence[str], within: bool = False) -> Element:
     """The element around the nearest open one of ``tags``; the same if there is none."""
     element = here
@@ -169,10 +204,15 @@ def _named(attributes: str, good: bool) -> float:
 
 
 def evidence(block: Block) -> float:
-    """The classifier's score of a block: positive for content, negative for boilerplate."""
+    """The classifier's score of a block: positive for content, negative for boilerplate.
+
+    Links speak against a block only outside an article or main part, which can hold
+    lists of them, such as its sources.
+    """
     words = min(block.text.count(" ") + 1, MOST_WORDS)
-    return (PLAIN + PER_WORD * words + sum(block.element.kinds.values())
-            + LINKED * min(1.0, block.linked / len(block.text)))
+    kinds = block.element.kinds
+    linked = 0.0 if "article" in kinds or "main" in kinds else block.linked / len(block.text)
+    return PLAIN + PER_WORD * words + sum(kinds.values()) + LINKED * min(1.0, linked)
 
 
 def smoothness(blocks: Sequence[Block]) -> list[tuple[int, int, float]]:

@@ -73,6 +73,25 @@ def test_names_are_judged_as_a_whole():
         assert html_extract.main_text(f"<body>{opening}<p>{text}</p>") == "", opening
 
 
+def test_skipped_elements_end_with_their_parent():
+    for skipped in ('<svg class="icon" />', "<svg/>", "<div><button>Share</div>", "<object/>",
+                    "<p><span><select><option>One<option>Two</span></p>", "<script src='a.js' />",
+                    "<button><div><p>Share</p></div></button>", "<svg><g><path d='M0'/></g></svg>",
+                    "<p><button>One <button>Two</button></p>", "<button>Share", "<svg><g>",
+                    "<script src=/a/>code</script>"):
+        page = f"<article><p>First words.</p>{skipped}<p>Last words.</p></article>"
+        assert html_extract.main_text(page) == "First words. Last words.", skipped
+    assert html_extract.main_text("<article>Some<template-part>thing</article>") == "Some thing"
+
+
+def test_lists_of_links_in_an_article_are_kept():
+    links = "".join(f'<li><a href="/{i}">Source {i}</a></li>' for i in range(9))
+    sources = " ".join(f"Source {i}" for i in range(9))
+    for tag in ("article", "main"):
+        page = f"<ul>{links}</ul><{tag}><p>{'word ' * 40}</p><ul>{links}</ul></{tag}>"
+        assert html_extract.main_text(page) == "word " * 40 + sources
+
+
 def test_cut_has_the_least_cost():
     scores, edges = [3.0, -1.0, 2.0, -5.0, 0.5, -0.25], [
         (0, 1, 2.0), (1, 2, 0.5), (2, 3, 1.5), (3, 4, 1.0), (4, 5, 0.5), (0, 2, 1.0)]
