@@ -52,15 +52,48 @@ def normal_form(url: Column) -> Column:
                        F.nullif(F.trim(query, F.lit("&")), F.lit("")))
 
 
+def _attribute(tag: Column, name: str) -> Column:
+    """An attribute's value up to the first white space in it; null if there is none."""
+    value = F.regexp_extract(tag, rf"(?i)(?<![-\w]){name}\s*=\s*[\"']?\s*([^\"'\s>]+)", 1)
+    return F.replace(F.nullif(value, F.lit("")), F.lit("&amp;"), F.lit("&"))
+
+
 def declared_target(html: Column) -> Column:
-    """The address in a page's canonical link or immediate redirect; null if it has none."""
-    tag = F.regexp_extract(html, r"(?i)<link\s[^>]*rel\s*=\s*[\"']?canonical\b[^>]*>", 0)
-    link = F.regexp_extract(tag, r"(?i)href\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    refresh = F.regexp_extract(
-        html, r"(?i)<meta\s[^>]*http-equiv\s*=\s*[\"']?refresh\b[^>]*url\s*=\s*([^\"'\s>]+)", 1)
-    target = F.replace(F.coalesce(F.nullif(link, F.lit("")), F.nullif(refresh, F.lit(""))),
-                       F.lit("&amp;"), F.lit("&"))
-    return F.when(F.contains(target, F.lit("://")), target)
+    """What a page's canonical link or redirect refers to, as written; null if it has none."""
+    link = F.regexp_extract(html, r"(?i)<link\s[^>]*rel\s*=\s*[\"']?canonical\b[^>]*>", 0)
+    refresh = F.regexp_extract(html, r"(?i)<meta\s[^>]*http-equiv\s*=\s*[\"']?refresh\b[^>]*>", 0)
+    return F.coalesce(_attribute(link, "href"), _attribute(refresh, "url"))
+
+
+def declared_base(html: Column) -> Column:
+    """What a page's relative references start from, as written; null if it doesn't say."""
+    return _attribute(F.regexp_extract(html, r"(?i)<base\s[^>]*>", 0), "href")
+
+
+def resolved(url: Column, reference: Column) -> Column:
+    """The address that a reference on the page ``url`` leads to; null if it has no host."""
+    origin = F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*", 0)
+    folder = F.regexp_extract(F.concat(F.lit("/"), F.substr(path_of(url), F.lit(2))), r"^(?s:.*)/", 0)
+    relative = (F.when(reference.startswith("//"),
+                       F.concat(F.regexp_extract(url, r"^((?s:.*?):)//", 1), reference))
+                .when(reference.startswith("/"), F.concat(origin, reference))
+                .when(reference.startswith("?"), F.concat(origin, path_of(url), reference))
+                .when(reference.startswith("#"), url)
+                .otherwise(F.concat(origin, folder, reference)))
+    full = (F.when(reference.rlike(r"(?i)^[a-z][a-z0-9+.-]*:"),
+                   F.when(F.contains(reference, F.lit("://")), reference))
+            .when(F.contains(url, F.lit("://")), relative))
+    return F.when(path_of(full).rlike(r"/\.\.?(/|$)"), _without_dots(full)).otherwise(full)
+
+
+def _without_dots(url: Column) -> Column:
+    """The address with ``.`` and ``..`` in its path carried out."""
+    parts = F.split(F.regexp_replace(path_of(url), r"/\.\.?$", "$0/"), "/")
+    kept = F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: (
+        F.when(part == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(part == ".", done).otherwise(F.concat(done, F.array(part)))))
+    return F.concat(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*", 0), F.array_join(kept, "/"),
+                    F.regexp_extract(url, r"[?#](?s:.*)$", 0))
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
@@ -85,8 +118,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id",
     """
     url = F.col("url")
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
-                        declared_target(F.col(html_col)).alias("target"))
-    rows = rows.select("id", "url", "target", host_of(url).alias("host"), path_of(url).alias("path"))
+                        declared_target(F.col(html_col)).alias("target"),
+                        declared_base(F.col(html_col)).alias("base"))
+    rows = rows.withColumn("base", F.when(F.col("target").isNotNull(), F.coalesce(
+        resolved(url, F.col("base")), url)))
+    rows = rows.select("id", "url", resolved(F.col("base"), F.col("target")).alias("target"),
+                       host_of(url).alias("host"), path_of(url).alias("path"))
     allowed = F.array(*[F.lit(r.host + r.path) for r in rules if r.allow]).cast("array<string>")
     rows = rows.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     rows = saved(rows.withColumn("node", F.when(F.contains(url, F.lit("://")), normal_form(url)))

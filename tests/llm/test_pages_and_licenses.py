@@ -40,6 +40,24 @@ def test_rules_and_aliases(spark):
     assert url_filter.judge_urls(pages.limit(0), RULES).count() == 0
 
 
+def test_relative_aliases(spark):
+    canonical = '<link href="{}" rel="canonical">'.format
+    blocked = [canonical("/de/9"), canonical("//x.com/de/9"), canonical("9"), canonical("./9?ref=a"),
+               canonical("../de/./9#top"), canonical("http://x.com/en/../de/9"),
+               '<base href="/de/"><link rel=canonical href=9>',
+               '<meta content="0; url=/de/9" http-equiv="refresh">',
+               """<meta http-equiv=refresh content="0;URL='/de/9'">"""]
+    other = [canonical("/en/9"), canonical("?a=1"), canonical("#de"), canonical("mailto:a"),
+             canonical("/en/8?next=http://x.com/de/9"), '<meta http-equiv="refresh" content="300">']
+    rows = [(i, f"http://x.com/de/page{i}", html) for i, html in enumerate(blocked + other)]
+    rows.append((99, None, canonical("/de/9")))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    rules = (Rule("x.com", "/de/9", False),)
+    found = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(pages, rules).collect()}
+    assert found == {i: "block" if i < len(blocked) else "allow" for i in found}
+    assert len(found) == len(rows)
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>a="</p>"</script>
 <body class="page"><header><a href="/">Site name</a></header><nav><ul><li><a>Home</a><li><a>News</a></ul>
 </nav><div class="cookie-notice">We use cookies.</div><div id="main"><article><h1>Title &amp; more</h1>
