@@ -28,15 +28,20 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 class Template(NamedTuple):
-    """Lower-case words to look for; a phrase counts only where they stand consecutively."""
+    """Lower-case words to look for; a phrase counts only where they stand consecutively.
+
+    ``telling`` is a pattern for what tells a template from similar ones.  A block must
+    have it too, its words being written with a space before and after each.
+    """
 
     label: str
     words: tuple[str, ...]
     phrase: bool
+    telling: str = ""
 
 
-def template(label: str, text: str, phrase: bool = False) -> Template:
-    return Template(label, tuple(text.split()), phrase)
+def template(label: str, text: str, phrase: bool = False, telling: str = "") -> Template:
+    return Template(label, tuple(text.split()), phrase, telling)
 
 
 PHRASES = (
@@ -46,11 +51,13 @@ PHRASES = (
     template("mit", "mit license", True),
 )
 STATEMENTS = (
-    template("apache-2.0", "licensed under the apache license version 2 0"),
+    template("apache-2.0", "licensed under the apache license version 2 0",
+             telling=r" apache (\S+ ){0,3}2 | 2 (\S+ ){0,3}apache "),
     template("mit-grant", "permission is hereby granted free of charge to any person obtaining a copy"),
-    template("gpl-notice", "this work is licensed under the gnu general public license version 3"),
-    template("cc-by-nc", "licensed under cc by nc 4 0"),
-    template("mit-notice", "released under the mit license"),
+    template("gpl-notice", "this work is licensed under the gnu general public license version 3",
+             telling=r" gnu (general|public) |(?<!lesser|library|affero) general public "),
+    template("cc-by-nc", "licensed under cc by nc 4 0", telling=" nc "),
+    template("mit-notice", "released under the mit license", telling=" mit "),
     template("bsd", "redistribution and use in source and binary forms with or without modification"),
 )
 
@@ -80,10 +87,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + STA
 
     Returns ``id_col``, ``n_words``, ``block`` (its first word, from 0), ``label``,
     ``phrase``, ``containment`` and ``places``: where a phrase starts in the block's
-    first half.  Statements need ``threshold`` of their distinct words, phrases all of
-    them and one place at least.  Blocks overlap by half, so each place is in the first
-    half of exactly one.  A null text counts as empty.  Rows with the same id are
-    listed one by one.
+    first half.  Statements need ``threshold`` of their distinct words and what is
+    telling about them, phrases all of their words and one place at least.  Blocks
+    overlap by half, so each place is in the first half of exactly one.  A null text
+    counts as empty.  Rows with the same id are listed one by one.
     """
     half = max(2, *(len(t.words) for t in templates))
     vocabulary = sorted({w for t in templates for w in t.words})
@@ -94,10 +101,11 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + STA
         ranked = sorted(set(t.words), key=order.index)
         needed = ceil((1.0 if t.phrase else threshold) * len(ranked) - 1e-9)
         for place, word in enumerate(ranked[:len(ranked) - needed + 1]):
-            prefixes.append((word, t.label, t.phrase, list(t.words), ranked, needed, place))
+            prefixes.append((word, t.label, t.phrase, list(t.words), ranked, needed, place,
+                             t.telling))
     index = docs.sparkSession.createDataFrame(
         prefixes, "first string, label string, phrase boolean, words array<string>, "
-                  "ranked array<string>, needed int, place int")
+                  "ranked array<string>, needed int, place int, telling string")
     starters = sorted({p[0] for p in prefixes})
     rows = docs.select(F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("all_words"))
     at = F.filter(F.sequence(F.lit(0), F.size("all_words") - 1),
@@ -120,7 +128,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + STA
                  & (F.size("ranked") - F.col("place") >= F.col("needed")), shared))
              # A pair that shares several prefix words is taken at the first of them.
              .withColumn("fits", (F.size("shared") >= F.col("needed"))
-                         & (F.get("shared", F.lit(0)) == F.col("first"))))
+                         & (F.get("shared", F.lit(0)) == F.col("first")))
+             .withColumn("fits", F.when(F.col("fits") & (F.col("telling") != ""), F.rlike(
+                 F.concat(F.lit(" "), F.array_join("block.words", " "), F.lit(" ")),
+                 F.col("telling"))).otherwise(F.col("fits"))))
     places = F.filter(F.sequence(F.lit(0), F.lit(half - 1)), lambda i: F.slice(
         "block.words", i + 1, F.size("words")) == F.col("words"))
     placed = F.when(F.col("phrase"), F.transform(places, lambda i: i + F.col("block.start")))

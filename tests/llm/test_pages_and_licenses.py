@@ -145,6 +145,25 @@ def test_licenses_equal_brute_force(spark):
     assert license_scan.scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_statements_name_no_other_license(spark):
+    expected = {
+        "Licensed under CC BY 4.0": "cc-by", "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc",
+        "Released under the GNU General Public License": "gpl",
+        "Released under the Apache License": "apache", "Released under the BSD license": "",
+        "Released under the MIT License": "mit,mit-notice", "Released under the MIT licence": "mit-notice",
+        "Licensed under the Apache License, Version 1.0": "apache",
+        "Licensed under the Apache License 2.0": "apache,apache-2.0",
+        "This work is licensed under the GNU Lesser General Public License version 3": "",
+        "This work is licensed under the GNU General Public License, version 2": "gpl,gpl-notice"}
+    expected |= {" ".join(t.words): ",".join(sorted({t.label} | {
+        p.label for p in license_scan.PHRASES if " ".join(p.words) in " ".join(t.words)}))
+        for t in license_scan.STATEMENTS}
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = license_scan.summarise(license_scan.scan_licenses(docs)).collect()
+    texts = list(expected)
+    assert {texts[r["doc_id"]]: r["labels"] for r in found} == expected
+
+
 def test_statement_blocks_equal_brute_force(spark):
     """Every block with the share of a template's words is found, whatever their order."""
     words = ["red", "green", "blue", "grey", "pink"]
