@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedstreams.llm import (bpe, embedding_dedup, html_extract, language_id, license_scan,
-                              lz_fingerprint, mixing, quality, simhash_dedup, url_filter)
+                              lz_fingerprint, mixing, quality, quality_rules, simhash_dedup,
+                              url_filter)
 from keyedstreams.llm.samples import id_remainder, labelled_sample
 
 #: Texts of each language, and of each quality label, that the classifiers are trained on.
@@ -107,3 +108,8 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents by their SimHash fingerprints."""
     return simhash_dedup.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether it passes the quality rules."""
+    return quality_rules.judge_texts(table(spark, data_dir, "documents"))
