@@ -4,17 +4,17 @@ A person is ``{"name", "age", "birthDate", "timestamp"}``.  Decoding follows
 the rules of the JSON codec the records were written with:
 
 * a null value, or the JSON literal ``null``, is a null record;
-* otherwise the value must be UTF-8 text of one JSON object, else the record
-  is malformed;
-* ``age`` may be a number or text; an integral value in int range is taken,
-  a missing or null age is 0, anything else makes the record malformed;
+* otherwise the value must be UTF-8 text of exactly one JSON object, else the
+  record is malformed;
+* ``age`` may be a number without a fraction or the text of an integer, in int
+  range; a missing or null age is 0, anything else makes the record malformed;
 * ``birthDate`` is an ISO-8601 instant or US text read in UTC; missing or
   null gives null, other text makes the record malformed;
 * ``timestamp`` is kept as text; field names are case-sensitive and unknown
   fields are ignored.
 
-Each field is first read as its JSON text by ``from_json`` (numbers keep
-their digits), and converted afterwards, so one parse serves all rules.
+One parse serves all rules: ``age`` keeps its JSON type, so that numbers and
+text are told apart, and the other fields are read as text.
 """
 
 from __future__ import annotations
@@ -29,13 +29,9 @@ STATUS_OK = "ok"
 STATUS_NULL = "null"
 STATUS_MALFORMED = "malformed"
 
-_CORRUPT = "_corrupt_record"
-
-PERSON_TEXT_FIELDS = ["name", "age", "birthDate", "timestamp"]
-
-_PERSON_TEXT_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in PERSON_TEXT_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())])
+_FIELDS = T.StructType([T.StructField("name", T.StringType()), T.StructField("age", T.VariantType()),
+                        T.StructField("birthDate", T.StringType()),
+                        T.StructField("timestamp", T.StringType())])
 
 PERSON_TYPE = T.StructType([
     T.StructField("name", T.StringType()),
@@ -44,49 +40,17 @@ PERSON_TYPE = T.StructType([
     T.StructField("event_time_text", T.StringType()),
 ])
 
-_INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
-
-
-def _json_options() -> dict[str, str]:
-    return {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-
-
-def person_text_fields(text: Column) -> Column:
-    """Parse JSON text into a struct of the person fields' JSON texts."""
-    return F.from_json(text, _PERSON_TEXT_SCHEMA, _json_options())
-
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def convert_age(age_text: Column) -> tuple[Column, Column]:
-    """(age, ok) from an age field's text: integral numbers or integer text."""
-    number = age_text.try_cast(T.DecimalType(38, 9))
-    integral = (number.isNotNull() & (number == F.floor(number))
-                & (number >= F.lit(_INT_MIN)) & (number <= F.lit(_INT_MAX)))
-    age = F.when(age_text.isNull(), F.lit(0)).when(integral, number.cast("int"))
-    ok = age_text.isNull() | integral
-    return age, ok
 
+def one_object(text: Column, fields: T.StructType) -> Column:
+    """The struct of the one JSON object that ``text`` consists of, else null.
 
-def convert_birth_date(text: Column) -> tuple[Column, Column]:
-    """(birth instant, ok) from a birthDate field's text."""
-    parsed = F.coalesce(times.parse_iso_instant(text), times.parse_us_date(text))
-    return parsed, text.isNull() | parsed.isNotNull()
-
-
-def person_from_fields(fields: Column) -> tuple[Column, Column]:
-    """(person struct, ok) from the parsed field texts of one JSON object."""
-    age, age_ok = convert_age(fields["age"])
-    birth, birth_ok = convert_birth_date(fields["birthDate"])
-    person = F.struct(
-        fields["name"].alias("name"),
-        age.alias("age"),
-        birth.alias("birth_date"),
-        fields["timestamp"].alias("event_time_text"),
-    )
-    return person, age_ok & birth_ok
-
-
-def _is_object_text(text: Column) -> Column:
-    return text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
+    The parser stops after the first value, so the text is read as the only element
+    of an array, where anything after the object is an error.
+    """
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(fields), _STRICT)
+    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
 
 
 def with_person(df: DataFrame, value: str, out: str = "person") -> DataFrame:
@@ -99,7 +63,7 @@ def with_person(df: DataFrame, value: str, out: str = "person") -> DataFrame:
     """
     t, f = f"_{out}_text", f"_{out}_fields"
     staged = (df.withColumn(t, F.col(value).cast("string"))
-              .withColumn(f, person_text_fields(F.col(t))))
+              .withColumn(f, one_object(F.col(t), _FIELDS)))
     staged = _with_converted(staged, f, out)
     fields = F.col(f)
     text = F.col(t)
@@ -107,7 +71,7 @@ def with_person(df: DataFrame, value: str, out: str = "person") -> DataFrame:
         F.when(F.col(value).isNull(), F.lit(STATUS_NULL))
         .when(~F.is_valid_utf8(text), F.lit(STATUS_MALFORMED))
         .when(text.rlike(r"^\s*null\s*$"), F.lit(STATUS_NULL))
-        .when(fields[_CORRUPT].isNotNull() | ~_is_object_text(text), F.lit(STATUS_MALFORMED))
+        .when(fields.isNull(), F.lit(STATUS_MALFORMED))
         .when(F.col(f"_{out}_ok"), F.lit(STATUS_OK))
         .otherwise(F.lit(STATUS_MALFORMED)))
     staged = staged.withColumn(f"{out}_status", status)
@@ -117,27 +81,25 @@ def with_person(df: DataFrame, value: str, out: str = "person") -> DataFrame:
             .withColumn(f"{out}_age", F.when(ok, F.col(f"_{out}_age")))
             .withColumn(f"{out}_birth_date", F.when(ok, F.col(f"_{out}_birth")))
             .withColumn(f"{out}_event_time_text", F.when(ok, fields["timestamp"]))
-            .drop(t, f, f"_{out}_age", f"_{out}_birth", f"_{out}_ok", f"_{out}_num"))
+            .drop(t, f, f"_{out}_age", f"_{out}_birth", f"_{out}_ok"))
 
 
 def _with_converted(staged: DataFrame, fields_col: str, out: str) -> DataFrame:
     """Add the converted age and birth instant and whether both converted."""
     fields = F.col(fields_col)
-    num = f"_{out}_num"
-    staged = staged.withColumn(num, fields["age"].try_cast(T.DecimalType(38, 9)))
-    number = F.col(num)
-    integral = (number.isNotNull() & (number == F.floor(number))
-                & (number >= F.lit(_INT_MIN)) & (number <= F.lit(_INT_MAX)))
-    age_text = fields["age"]
+    kind = F.coalesce(F.schema_of_variant(fields["age"]), F.lit("VOID"))
+    text = F.try_variant_get(fields["age"], "$", "string")
+    whole = F.when(kind == "DOUBLE", F.try_variant_get(fields["age"], "$", "double").try_cast(
+        "decimal(38,9)").cast("string")).otherwise(text)
+    age = (F.when(kind == "VOID", F.lit(0))
+           .when((kind == "STRING") & text.rlike("^-?[0-9]+$"), text.try_cast("int"))
+           .when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)") & whole.rlike(r"^-?[0-9]+(\.0*)?$"),
+                 F.substring_index(whole, ".", 1).try_cast("int")))
     birth_text = fields["birthDate"]
     birth = F.coalesce(times.parse_iso_instant(birth_text), times.parse_us_date(birth_text))
-    staged = (staged
-              .withColumn(f"_{out}_age", F.when(age_text.isNull(), F.lit(0))
-                          .when(integral, number.cast("int")))
-              .withColumn(f"_{out}_birth", birth))
-    ok = ((age_text.isNull() | integral)
-          & (birth_text.isNull() | F.col(f"_{out}_birth").isNotNull()))
-    return staged.withColumn(f"_{out}_ok", ok)
+    staged = staged.withColumn(f"_{out}_age", age).withColumn(f"_{out}_birth", birth)
+    return staged.withColumn(f"_{out}_ok", F.col(f"_{out}_age").isNotNull() & (
+        birth_text.isNull() | F.col(f"_{out}_birth").isNotNull()))
 
 
 def with_side(df: DataFrame, text: str, out: str) -> DataFrame:
@@ -147,18 +109,17 @@ def with_side(df: DataFrame, text: str, out: str) -> DataFrame:
     an object, or whose fields do not convert, is not.
     """
     f = f"_{out}_fields"
-    staged = df.withColumn(f, F.from_json(F.col(text), _PERSON_TEXT_SCHEMA, _json_options()))
+    staged = df.withColumn(f, one_object(F.col(text), _FIELDS))
     staged = _with_converted(staged, f, out)
     fields = F.col(f)
     present = F.col(text).isNotNull()
-    ok = (~present) | (fields[_CORRUPT].isNull() & _is_object_text(F.col(text))
-                       & F.col(f"_{out}_ok"))
+    ok = ~present | (fields.isNotNull() & F.col(f"_{out}_ok"))
     person = F.struct(fields["name"].alias("name"), F.col(f"_{out}_age").alias("age"),
                       F.col(f"_{out}_birth").alias("birth_date"),
                       fields["timestamp"].alias("event_time_text"))
     return (staged.withColumn(f"{out}_valid", ok)
             .withColumn(out, F.when(present & F.col(f"{out}_valid"), person))
-            .drop(f, f"_{out}_age", f"_{out}_birth", f"_{out}_ok", f"_{out}_num"))
+            .drop(f, f"_{out}_age", f"_{out}_birth", f"_{out}_ok"))
 
 
 def encode_person_json(name: Column, age: Column, birth_date: Column,

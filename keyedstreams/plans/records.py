@@ -106,7 +106,8 @@ j AS (
 f AS (
   SELECT *, obj->>'name' AS f_name, obj->>'age' AS f_age, obj->>'birthDate' AS f_birth,
          obj->>'timestamp' AS f_ts,
-         try_cast(obj->>'age' AS DECIMAL(38, 9)) AS age_num
+         CASE WHEN json_type(obj, '$.age') <> 'VARCHAR' OR regexp_full_match(obj->>'age', '-?[0-9]+')
+              THEN try_cast(obj->>'age' AS DECIMAL(38, 15)) END AS age_num
   FROM j
 ),
 c AS (

@@ -11,6 +11,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from keyedstreams.functions import pair as PR
+from keyedstreams.functions import person as P
 from keyedstreams.plans import avro, event_time, joins, persons, suppression, tables, windows
 from tests.helpers import at, iso, person_json, write_topic
 
@@ -215,6 +217,20 @@ def test_json_rules(spark, topic):
     assert [got[i][0] for i in (9, 10, 11, 12)] == ["malformed"] * 4
 
 
+@pytest.mark.parametrize("text,age", [
+    ("{'age':34}", None), ('{"age":34}{"age":5}', None), ('{"age":34} x}', None),
+    ('{"age":1},{"age":2}', None), ('{"age":34.0000000001}', None), ('{"age":"34.0"}', None),
+    ('{"age":" 34 "}', None), ('{"age":"3.4e1"}', None), ('{"age":true}', None),
+    ('{"age":NaN}', None), ('{"age":2147483648}', None), ('{"age":"-2147483649"}', None),
+    ("", None), ("34", None), ('[{"age":34}]', None), ('{"age":34.0}', 34), ('{"age":3.4e1}', 34),
+    ('{"age":2e7}', 20_000_000), ('{"age":"-7"}', -7), (' {"age":null} ', 0), ("{}", 0)])
+def test_only_one_strict_object_with_a_whole_age(spark, text, age):
+    frame = spark.createDataFrame([(text, f'{{"key1":{text or 0}}}')], "value string, pair string")
+    found = PR.with_pair(P.with_person(frame, "value"), "pair").first()
+    assert (found["person_status"], found["person_age"]) == ("malformed" if age is None else "ok", age)
+    assert found["_p"]["status"] == found["person_status"]
+
+
 def test_fail_mode_stops(spark, topic):
     d = topic([("k", b'{bad', 0, 0, at(0))])
     with pytest.raises(Exception):
