@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from keyedstreams.plans import event_time, joins, persons, records, suppression, windows
 from tests import bruteforce as B
+from tests.helpers import at, person_json, write_topic
 
 UTC = dt.timezone.utc
 
@@ -235,6 +237,41 @@ def test_enrich_with_store(spark, sf001, decoded):
     assert got == expected
 
 
+@pytest.mark.parametrize("seed,step", [(1, 3), (2, 40)])
+def test_latest_pair_without_listing_pairs(spark, scratch, seed, step):
+    """Made-up keys in several partitions, with equal times and times that go back."""
+    chance = random.Random(seed)
+    offsets = dict.fromkeys(range(3), 0)
+    rows = []
+    for i in range(240):
+        p = chance.randrange(3)
+        offsets[p] += 1
+        rows.append((chance.choice("abcdefgh"), person_json(f"n{i}", chance.choice([20, 40])), p,
+                     offsets[p], at(i * step + chance.choice([0, 0, -9, 30]))))
+    write_topic(spark, scratch, "person_topic", rows)
+    listed = joins.latest_pairs(joins.pairs(spark, scratch, 20_000))
+    found = joins.latest_pair(spark, scratch, 20_000).select(listed.columns)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, listed.collect()))
+    ids = ["left_partition", "left_offset", "right_partition", "right_offset"]
+    outer = joins.window_outer_join(spark, scratch, 20).select(ids).collect()
+    pairs = [r for r in outer if None not in r]
+    in_pairs = {r[:2] for r in pairs} | {r[2:] for r in pairs}
+    lone = [r[:2] if r[0] is not None else r[2:] for r in outer if None in r]
+    assert sorted(lone) == sorted({(p, o) for _, _, p, o, _ in rows} - in_pairs)
+
+
+def test_latest_pair_of_a_busy_key(spark, scratch):
+    """100,000 made-up records in one window, which have 2.5 billion pairs."""
+    one = spark.range(100_000).select(
+        F.lit(b"a").alias("key"), F.to_json(F.struct((F.col("id") % 2 * 30 + 10).alias("age")))
+        .cast("binary").alias("value"), F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+        F.col("id").alias("offset"), F.timestamp_millis(F.lit(10 ** 12) + F.col("id") % 9_000)
+        .alias("timestamp"))
+    one.write.parquet(f"{scratch}/person_topic.parquet")
+    row = joins.latest_pair(spark, scratch, 10_000).first()
+    assert (row["left_offset"], row["right_offset"]) == (99_999, 98_998)
+
+
 def test_latest_pair_through_json_topic(spark, sf001, scratch):
     direct = joins.latest_pairs(joins.pairs(spark, sf001, 3600 * 1000))
     cols = direct.columns
