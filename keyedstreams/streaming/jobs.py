@@ -12,10 +12,10 @@ is all that a job keeps to drop copies (see ``in_order``).
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
@@ -24,14 +24,15 @@ from keyedstreams import session
 from keyedstreams.functions import pair as PR
 from keyedstreams.functions import person as P
 from keyedstreams.functions import times
-from keyedstreams.operators import ordered
+from keyedstreams.operators import joins, ordered
 from keyedstreams.plans import avro, persons, records, tables
+from keyedstreams.plans import joins as pairs
 from keyedstreams.plans.joins import JOIN_GRACE_MS
 from keyedstreams.sources import sinks, topics
+from keyedstreams.streaming import tables as batches
 
 SECOND = 1000
-#: How far a partition may be behind the others in record time and still find all partners.
-PARTITION_LAG = "30 days"
+DAY_MS = 24 * 3600 * SECOND
 
 
 def _start(writer, checkpoint: str, available_now: bool = True):
@@ -433,113 +434,121 @@ def run_suppressed_count(spark: SparkSession, source_dir: str, out_dir: str, che
     _write(out, f"{out_dir}/emissions", f"{checkpoint}/emissions")
 
 
-# --- joins followed by state per key ---------------------------------------------------
+# --- joins over everything read so far ---------------------------------------------------
 
-def _join_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                 window_s: int, max_files: int | None) -> DataFrame:
-    """Pairs within the window; a record too far behind its own partition joins nothing."""
+_PERSON = ["key", "partition", "offset", "name", "age", "timestamp"]
+_PERSON_TABLE = ("key string, partition int, offset long, name string, age int, "
+                 "timestamp timestamp, day int, batch long")
+
+
+def _join_each_batch(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                     window_s: int, max_files: int | None,
+                     update: Callable[[DataFrame, int], None]) -> None:
+    """Call ``update`` with each batch's persons and all earlier ones that can be near them.
+
+    These have ``ms``, ``late`` (always false) and ``is_new``.  Persons are kept in a table
+    by day, however far one partition is behind the others, so a partner is found whenever
+    it comes.  A record too far behind its own partition is left out.
+    """
     persons_ = decoded_stream(spark, source_dir, max_files).filter(
         (F.col("status") == P.STATUS_OK) & F.col("key").isNotNull()).select(
-        "key", "partition", "offset", "name", "age", "timestamp")
+        *_PERSON)
     behind = F.floor(F.col("before") / 1000) - F.unix_millis("timestamp")
     on_time = in_order(persons_).filter(
         F.coalesce(behind <= window_s * SECOND + JOIN_GRACE_MS, F.lit(True)))
-    rows = _landed(on_time, f"{out_dir}/persons", checkpoint).withWatermark(
-        "timestamp", PARTITION_LAG)
-    cols = ["key", "partition", "offset", "name", "age", "timestamp", "clock"]
-    left = rows.filter(F.col("age") >= persons.AGE_SPLIT).select(
-        *[F.col(c).alias("l_" + c) for c in cols])
-    right = rows.filter(F.col("age") < persons.AGE_SPLIT).select(
-        *[F.col(c).alias("r_" + c) for c in cols])
-    width = F.expr(f"INTERVAL {window_s} SECONDS")
-    return left.join(right, (F.col("l_key") == F.col("r_key"))
-                     & (F.col("r_timestamp") >= F.col("l_timestamp") - width)
-                     & (F.col("r_timestamp") <= F.col("l_timestamp") + width), "inner")
+    path, reach = f"{out_dir}/persons", F.make_dt_interval(secs=F.lit(window_s))
+    batches.create(spark, path, _PERSON_TABLE)
+
+    def process(new: DataFrame, batch: int) -> None:
+        day = F.floor(F.unix_millis("timestamp") / DAY_MS).cast("int")
+        new.select(*_PERSON, day.alias("day"), F.lit(batch).cast("long").alias("batch")
+                   ).write.mode("append").partitionBy("day", "batch").parquet(path)
+        kept = spark.read.schema(_PERSON_TABLE).parquet(path).where(F.col("batch") <= batch)
+        spans = kept.where(F.col("batch") == batch).groupBy("day").agg(
+            F.min("timestamp").alias("first"), F.max("timestamp").alias("last")).collect()
+        if not spans:
+            return
+        days = {r["day"] + step for r in spans for step in (-1, 0, 1)}
+        near = kept.where(F.col("day").isin(sorted(days)) & F.col("timestamp").between(
+            F.lit(min(r["first"] for r in spans)) - reach,
+            F.lit(max(r["last"] for r in spans)) + reach))
+        update(ordered.materialize(topics.distinct_records(near, ["partition", "offset"]).select(
+            "*", F.unix_millis("timestamp").alias("ms"), F.lit(False).alias("late"),
+            (F.col("batch") == batch).alias("is_new"))), batch)
+
+    _start(on_time.writeStream.foreachBatch(process), checkpoint)
 
 
-_COUNT_OUT = "key string, pairs long"
-_COUNT_STATE = "pairs long"
+def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (rows.filter(F.col("age") >= persons.AGE_SPLIT),
+            rows.filter(F.col("age") < persons.AGE_SPLIT))
 
 
-def _count_fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    n = state.get[0] if state.exists else 0
-    added = sum(len(b) for b in batches)
-    if added:
-        n += added
-        state.update((n,))
-        yield pd.DataFrame([(key[0], n)], columns=["key", "pairs"])
+def _pair_totals(spark: SparkSession, out_dir: str) -> batches.BatchTable:
+    return batches.BatchTable(spark, f"{out_dir}/counts", ("key",),
+                              "key string, pairs long")
 
 
 def run_join_pair_count(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                         window_s: int = 30, max_files: int | None = None) -> None:
     """Join older and younger persons continuously and keep an all-time count per key.
 
-    The count after the join lives in the state store of a keyed stateful
-    step; each batch emits the new count of every key that changed.
+    Each batch counts the pairs that its persons make with each other and with earlier
+    ones, and writes the new total of every key that has any.
     """
-    pairs = _join_stream(spark, source_dir, out_dir, checkpoint, window_s, max_files)
-    counts = pairs.select(F.col("l_key").alias("key")).groupBy("key").applyInPandasWithState(
-        _count_fn, _COUNT_OUT, _COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
-    _write(counts, f"{out_dir}/updates", f"{checkpoint}/updates")
+    totals, width = _pair_totals(spark, out_dir), window_s * SECOND
+    totals.create()
 
+    def update(rows: DataFrame, batch: int) -> None:
+        left, right = _sides(rows)
+        added = joins.pair_counts(left.where("is_new"), right, width).union(
+            joins.pair_counts(left.where("not is_new"), right.where("is_new"), width))
+        held = totals.read(before=batch)
+        totals.write(added.groupBy("key").agg(F.sum("pairs").alias("added")).join(
+            held, "key", "left").select(
+            "key", (F.col("added") + F.coalesce("pairs", F.lit(0))).alias("pairs")), batch)
 
-def read_join_pair_count(spark: SparkSession, out_dir: str) -> DataFrame:
-    updates = spark.read.parquet(f"{out_dir}/updates")
-    return updates.groupBy("key").agg(F.max("pairs").alias("pairs"))
+    _join_each_batch(spark, source_dir, out_dir, checkpoint, window_s, max_files, update)
 
 
-_LATEST = ("key string, left_partition int, left_offset long, right_partition int, "
-           "right_offset long, left_name string, left_age int, right_name string, "
-           "right_age int, later_clock long, later_partition int, later_offset long, "
-           "other_clock long, other_partition int, other_offset long, update_no long")
-_ARRIVAL = ["later_clock", "later_partition", "later_offset",
-            "other_clock", "other_partition", "other_offset"]
+def read_join_pair_count(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Pairs per key in all batches so far."""
+    return _pair_totals(spark, out_dir).read()
 
 
-def _latest_fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    frames = list(batches)
-    if not frames:
-        return
-    best = pd.concat(frames).sort_values(_ARRIVAL).tail(1)
-    number = 0
-    if state.exists:
-        held = pd.DataFrame([state.get], columns=best.columns)
-        number = int(held["update_no"].iloc[0])
-        if tuple(best[_ARRIVAL].iloc[0]) <= tuple(held[_ARRIVAL].iloc[0]):
-            return
-    best = best.assign(update_no=number + 1)
-    state.update(tuple(None if pd.isna(v) else v for v in best.astype(object).iloc[0]))
-    yield best
+def _pair_store(spark: SparkSession, out_dir: str) -> batches.BatchTable:
+    """Each key's last pair of every partition; ``latest`` marks the last of all."""
+    return batches.BatchTable(spark, f"{out_dir}/store", ("key", "place"), (
+        "key string, place int, _rank struct<partition: int, offset: long, ms: long, "
+        "other_ms: long, other_offset: long>, left_partition int, left_offset long, "
+        "right_partition int, right_offset long, left_name string, left_age int, "
+        "right_name string, right_age int, latest boolean"))
 
 
 def run_latest_pair_store(spark: SparkSession, source_dir: str, out_dir: str,
                           checkpoint: str, window_s: int = 60,
                           max_files: int | None = None) -> None:
-    """Maintain the latest pair per key; every batch writes the pairs that changed."""
-    pairs = _join_stream(spark, source_dir, out_dir, checkpoint, window_s, max_files)
-    left, right = (F.struct(*[F.col(f"{side}_{c}").alias(c)
-                              for c in ("clock", "partition", "offset")]) for side in "lr")
-    ranked = pairs.select(
-        F.col("l_key").alias("key"), F.col("l_partition").alias("left_partition"),
-        F.col("l_offset").alias("left_offset"), F.col("r_partition").alias("right_partition"),
-        F.col("r_offset").alias("right_offset"), F.col("l_name").alias("left_name"),
-        F.col("l_age").alias("left_age"), F.col("r_name").alias("right_name"),
-        F.col("r_age").alias("right_age"),
-        *[F.greatest(left, right)[c].alias(f"later_{c}") for c in ("clock", "partition", "offset")],
-        *[F.least(left, right)[c].alias(f"other_{c}") for c in ("clock", "partition", "offset")],
-        F.lit(0).cast("long").alias("update_no"))
-    latest = ranked.groupBy("key").applyInPandasWithState(
-        _latest_fn, _LATEST, _LATEST, "append", GroupStateTimeout.NoTimeout)
-    _write(latest, f"{out_dir}/updates", f"{checkpoint}/updates")
+    """Maintain the latest pair per key; every batch writes the keys that have new persons."""
+    store = _pair_store(spark, out_dir)
+    store.create()
+
+    def update(rows: DataFrame, batch: int) -> None:
+        keys = rows.where("is_new").select("key").distinct()
+        left, right = _sides(rows.join(keys, "key", "left_semi"))
+        found = pairs.ranked_pairs(
+            joins.last_pairs(left, right, window_s * SECOND, pairs.PAIR_SIDE))
+        held = store.read(before=batch).join(keys, "key", "left_semi").select(found.columns)
+        across = F.struct(*pairs.ACROSS_PARTITIONS)
+        ends = pairs.last_by_partition(found.union(held)).withColumn(
+            "latest", across == F.max(across).over(Window.partitionBy("key")))
+        store.write(ends.withColumn("place", F.col("_rank.partition")), batch)
+
+    _join_each_batch(spark, source_dir, out_dir, checkpoint, window_s, max_files, update)
 
 
 def read_latest_pair_store(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The store as of the last batch: each key's last update."""
-    updates = spark.read.parquet(f"{out_dir}/updates")
-    cols = ["left_partition", "left_offset", "right_partition", "right_offset", "left_name",
-            "left_age", "right_name", "right_age"]
-    best = updates.groupBy("key").agg(F.max_by(F.struct(*cols), "update_no").alias("_b"))
-    return best.select("key", *[F.col(f"_b.{c}").alias(c) for c in cols])
+    """The store as of the last batch."""
+    return _pair_store(spark, out_dir).read().where("latest").select(pairs.PAIR_COLUMNS)
 
 
 def write_latest_pair_changelog(spark: SparkSession, out_dir: str, topic_dir: str,
@@ -552,9 +561,9 @@ def write_latest_pair_changelog(spark: SparkSession, out_dir: str, topic_dir: st
                                F.col(f"{side}_age").alias("age")).alias(name)
                       for side, name in (("left", "key1"), ("right", "key2"))])
     place = F.xxhash64("key")
-    updates = spark.read.parquet(f"{out_dir}/updates").select(
-        "key", "update_no", PR.store_value_json(F.col("key"), pair).cast("binary").alias("value"),
-        F.timestamp_micros("later_clock").alias("timestamp"),
+    updates = _pair_store(spark, out_dir).updates().where("latest").select(
+        "key", F.col("batch").alias("update_no"), PR.store_value_json(F.col("key"), pair).cast("binary").alias("value"),
+        F.timestamp_millis("_rank.ms").alias("timestamp"),
         F.pmod(place, F.lit(partitions)).cast("int").alias("partition"),
         F.pmod(F.shiftright(place, 16), F.lit(4096)).alias("_b"))
     placed = ordered.running_aggregate(updates, ["partition"], "_b", ["key", "update_no"],

@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from keyedstreams.plans import tables
+from keyedstreams.plans import joins, tables
 from keyedstreams.streaming import jobs
 from tests.helpers import at, iso, person_json, write_topic
 
@@ -91,6 +91,27 @@ def test_join_grace_is_that_of_each_partition(spark, scratch):
     assert [tuple(r) for r in jobs.read_join_pair_count(spark, out).collect()] == [("a", 2)]
 
 
+def test_partners_are_found_however_far_a_partition_is_behind(spark, scratch):
+    """Made-up keys; partition 1 is a year behind, and times go back in partition 0."""
+    year = 365 * 24 * 3600
+
+    def row(partition, offset, seconds, age, key="a"):
+        return (key, person_json(f"p{partition}-{offset}", age), partition, offset, at(seconds))
+
+    files = [[row(0, 0, 0, 40), row(0, 1, 5, 20), row(0, 2, year, 40), row(0, 3, year - 20, 20)],
+             [row(1, 0, 10, 20), row(1, 1, 12, 20, "b"), row(0, 3, year - 20, 20)],
+             [row(1, 2, 30, 40, "b"), row(1, 3, year - 5, 20), row(0, 4, year - 25, 40)]]
+    topic = f"{scratch}/whole"
+    write_topic(spark, topic, "person_topic", sorted({r[2:4]: r for f in files for r in f}.values()))
+    for run, read, batch in (
+            (jobs.run_join_pair_count, jobs.read_join_pair_count, joins.join_pair_count),
+            (jobs.run_latest_pair_store, jobs.read_latest_pair_store, tables.join_latest_pair_store)):
+        want = batch(spark, topic)
+        found = read(spark, replay(spark, f"{scratch}/{run.__name__}", run, files))
+        assert sorted(map(tuple, found.select(want.columns).collect())) == sorted(
+            map(tuple, want.collect()))
+
+
 def test_store_is_rebuilt_from_the_changelog_of_a_stream(spark, scratch):
     def row(offset, seconds, name, age, key="a"):
         return (key, person_json(name, age), 0, offset, at(seconds))
