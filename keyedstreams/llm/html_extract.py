@@ -62,12 +62,17 @@ NEIGHBOURS, SIBLINGS = 1.0, 0.5
 
 @dataclass
 class Element:
-    """An open block element, with the evidence of its own name and its ancestors'."""
+    """A block element, with the evidence of its own tag and names, and in the end of all around it."""
 
     tag: str
     parent: Element | None
-    kinds: dict[str, float] = field(default_factory=dict)
+    own: dict[str, float] = field(default_factory=dict)
+    #: Whether what speaks against it is a form or a word that doesn't end its name.
+    weak: bool = False
     depth: int = 0
+    kinds: dict[str, float] = field(default_factory=dict)
+    #: Words outside links in it.
+    words: float = 0.0
 
 
 @dataclass
@@ -81,6 +86,7 @@ def find_blocks(html: str) -> list[Block]:
     """Blocks of text in page order, with character references decoded."""
     blocks: list[Block] = []
     here = Element("", None)
+    elements = [here]
     parts: list[str] = []
     linked, links, at = 0, 0, 0
     skipped: list[str] = []   # the open elements from a skipped one inwards
@@ -139,13 +145,37 @@ def find_blocks(html: str) -> list[Block]:
         else:
             if tag in _CLOSES:
                 here = _closed(here, _CLOSES[tag].split(), within=True)
-            here = Element(tag, here, _evidence(here.kinds, tag, token["attributes"]),
-                           here.depth + 1)
+            here = Element(tag, here, *_evidence(tag, token["attributes"]), here.depth + 1)
+            elements.append(here)
     add(html[at:])
     finish()
+    for block in blocks:
+        block.element.words += (block.text.count(" ") + 1) * max(
+            0.0, 1 - block.linked / len(block.text))
+    _spread_evidence(elements)
     return blocks
 
 
+def _spread_evidence(elements: list[Element]) -> None:
+    """Give every element the evidence of all elements around it.
+
+    What holds most of a page's text is no mere form, nor a sidebar because its name
+    mentions one.  So weak evidence against an element shrinks with the share of the
+    text that it holds.
+    """
+    for element in reversed(elements[1:]):
+        element.parent.words += element.words
+    for element in elements[1:]:
+        share = element.words / elements[0].words if element.words else 0.0
+        trust = max(0.0, 1 - 2 * share) if element.weak else 1.0
+        # What is around a page's main part says nothing about it.
+        element.kinds = {} if element.tag == "main" else dict(element.parent.kinds)
+        for kind, weight in element.own.items():
+            if weight < 0:
+                weight = min(weight * trust, element.kinds.get(kind, 0.0))
+            element.kinds[kind] = weight
+
+
 def _self_closed(attributes: str) -> bool:
     """Whether a tag ends with a slash that isn't part of an unquoted value."""
     if not attributes.endswith("/"):
@@ -166,41 +196,47 @@ def _closed(here: Element, tags: Sequence[str], within: bool = False) -> Element
     return here
 
 
-def _evidence(kinds: dict[str, float], tag: str, attributes: str) -> dict[str, float]:
-    found = {}
+def _evidence(tag: str, attributes: str) -> tuple[dict[str, float], bool]:
+    """What an element's tag and names say about it, and whether what is against it is weak."""
+    found, weak = {}, tag == "form"
     if tag in ELEMENTS:
         found[tag] = ELEMENTS[tag]
     if tag in ("h1", "h2", "h3", "h4", "h5", "h6"):
         found["heading"] = HEADING
     if attributes and tag not in ("html", "body"):
-        named = _named(attributes, tag in ("article", "main"))
+        named, partly = _named(attributes, tag in ("article", "main"))
         if named:
             found["good" if named > 0 else "bad"] = named
-    if tag == "main":
-        return found   # what is around a page's main part says nothing about it
-    return kinds | found if found else kinds
+            weak |= partly
+    return found, weak
+
 
+def _named(attributes: str, good: bool) -> tuple[float, bool]:
+    """The evidence of an element's names, and whether it is weak.
 
-def _named(attributes: str, good: bool) -> float:
-    """The evidence of an element's names; ``good`` if its tag already speaks for content.
+    ``good`` tells that the element's tag already speaks for content.
 
     A name made up of bad words alone decides.  A bad word that is only part of a name,
-    as in ``tag-social``, counts if nothing else about the element is good.
+    as in ``tag-social``, counts if nothing else about the element is good.  The last
+    word says what an element is: ``site-footer`` is a footer, ``footer-fixed`` may not be.
+    What follows ``with`` is only in it.
     """
-    named_good = part_bad = False
+    named_good = part_bad = is_bad = False
     for groups in _NAMES.findall(attributes):
         for name in " ".join(groups).split():
             parts = [part.lower() for part in _NAME_PARTS.findall(name)]
             if not parts or len(parts) > 1 and (parts[0] in STATE_STARTS or parts[-1] in STATE_ENDS):
                 continue
+            parts = parts[:parts.index("with")] if "with" in parts else parts
             bad = [part in BAD_NAMES for part in parts]
             if all(bad):
-                return NAMED_BAD
+                return NAMED_BAD, False
             part_bad |= any(bad)
+            is_bad |= bad[-1]
             named_good |= not any(bad) and not GOOD_NAMES.isdisjoint(parts)
     if named_good:
-        return NAMED_GOOD
-    return NAMED_BAD if part_bad and not good else 0.0
+        return NAMED_GOOD, False
+    return (NAMED_BAD, not is_bad) if part_bad and not good else (0.0, False)
 
 
 def evidence(block: Block) -> float:
