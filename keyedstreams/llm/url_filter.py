@@ -58,11 +58,16 @@ def _attribute(tag: Column, name: str) -> Column:
     return F.replace(F.nullif(value, F.lit("")), F.lit("&amp;"), F.lit("&"))
 
 
-def declared_target(html: Column) -> Column:
-    """What a page's canonical link or redirect refers to, as written; null if it has none."""
+def _markup(html: Column) -> Column:
+    """The page without comments and scripts, whose links aren't the page's."""
+    return F.regexp_replace(html, r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)", " ")
+
+
+def declared_targets(html: Column) -> Column:
+    """What a page's canonical link and redirect refer to, as written; null where it has none."""
     link = F.regexp_extract(html, r"(?i)<link\s[^>]*rel\s*=\s*[\"']?canonical\b[^>]*>", 0)
     refresh = F.regexp_extract(html, r"(?i)<meta\s[^>]*http-equiv\s*=\s*[\"']?refresh\b[^>]*>", 0)
-    return F.coalesce(_attribute(link, "href"), _attribute(refresh, "url"))
+    return F.array(_attribute(link, "href"), _attribute(refresh, "url"))
 
 
 def declared_base(html: Column) -> Column:
@@ -118,20 +123,22 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id",
     """
     url = F.col("url")
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
-                        declared_target(F.col(html_col)).alias("target"),
-                        declared_base(F.col(html_col)).alias("base"))
-    rows = rows.withColumn("base", F.when(F.col("target").isNotNull(), F.coalesce(
-        resolved(url, F.col("base")), url)))
-    rows = rows.select("id", "url", resolved(F.col("base"), F.col("target")).alias("target"),
-                       host_of(url).alias("host"), path_of(url).alias("path"))
+                        _markup(F.col(html_col)).alias("html"))
+    rows = rows.select("id", "url", declared_targets(F.col("html")).alias("targets"),
+                       declared_base(F.col("html")).alias("base"))
+    rows = rows.withColumn("base", F.coalesce(resolved(url, F.col("base")), url))
+    rows = rows.select("id", "url", *[
+        resolved(F.col("base"), F.col("targets")[i]).alias(f"target_{i}") for i in (0, 1)],
+        host_of(url).alias("host"), path_of(url).alias("path"))
     allowed = F.array(*[F.lit(r.host + r.path) for r in rules if r.allow]).cast("array<string>")
     rows = rows.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     rows = saved(rows.withColumn("node", F.when(F.contains(url, F.lit("://")), normal_form(url)))
                  .withColumn("allow", F.array_contains(allowed, F.col("rule"))))
-    moves = (rows.where("node is not null and target is not null")
-             .select("node", normal_form(F.col("target")).alias("to")))
+    declared = rows.select("node", F.explode(F.array("target_0", "target_1")).alias("target")).where(
+        "target is not null")
+    moves = declared.where("node is not null").select("node", normal_form(F.col("target")).alias("to"))
     # A target that is no row's own address can have a rule too.
-    targets = (rows.where("target is not null")
+    targets = (declared
                .select(normal_form(F.col("target")).alias("node"),
                        matching_rule(host_of(F.col("target")), path_of(F.col("target")),
                                      rules).alias("rule"))
