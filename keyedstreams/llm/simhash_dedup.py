@@ -1,9 +1,12 @@
 """Near-duplicate texts by SimHash fingerprints that differ in few bits.
 
-Two 64-bit fingerprints that differ in at most d bits agree in at least 8 - d of
-their eight bytes.  So the inverted index has one list for each choice of 8 - d byte
-positions and the bytes there: two rows share a list exactly if enough of their
-positional bytes agree, and only rows of one list are compared.
+Two 64-bit fingerprints that differ in at most d bits have at least 8 - d of their eight
+bytes in common, each at its own position.  An inverted index over positional bytes brings
+such pairs together; for each pair of a list the positional bytes they share are tallied,
+pairs with enough of them are kept, and their bits are compared.
+
+Lists of single bytes would hold a 256th of all fingerprints each.  So a list is that of
+several bytes at once, chosen so that a pair with enough shared bytes meets in one.
 """
 
 from __future__ import annotations
@@ -23,6 +26,18 @@ from keyedstreams.llm.components import connected_components, forest, saved
 
 #: Rows of one index list compared in one task; longer lists are dealt out in blocks.
 BLOCK = 4096
+#: Byte positions in groups.  Of any four positions, three are in one group, or two in one
+#: group and one in the next, so 20 lists are enough for pairs that share four bytes.
+GROUPS = ((0, 1, 2), (3, 4, 5), (6, 7))
+
+
+def list_positions(least: int) -> list[tuple[int, ...]]:
+    """Positions of each kind of list; any ``least`` shared positions include those of one."""
+    if least != 4:
+        return list(combinations(range(8), least))
+    following = zip(GROUPS, GROUPS[1:] + GROUPS[:1])
+    return [g for g in GROUPS if len(g) == 3] + [
+        (*two, one) for group, after in following for two in combinations(group, 2) for one in after]
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -53,7 +68,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``id_col``, ``fingerprint`` and ``component_id`` of every row.
 
-    ``fingerprint`` is 16 hexadecimal digits.  Rows link if their fingerprints
+    Ids are integers.  ``fingerprint`` is 16 hexadecimal digits.  Rows link if their fingerprints
     differ in at most ``max_bits`` (0 to 7) bits, and ``component_id`` is the
     smallest id that links lead to, the row's own included.  A null text counts
     as empty; texts without words link with each other.  Other columns are ignored.
@@ -63,11 +78,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = saved(append_columns(named, "text", outputs,
                                 lambda texts: [[fingerprint(t, shingle) for t in texts]], ["id"]))
     prints = saved(rows.groupBy("bits").agg(F.min("id").alias("least")))
-    parts = connected_components(_links(prints, max_bits))
-    rooted = (prints.join(parts, prints.bits == parts.node, "left")
-              .select("bits", "least", F.coalesce("component", "bits").alias("root")))
-    groups = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named_prints = rooted.join(groups, "root").select("bits", "component_id")
+    parts = connected_components(_links(prints.where("least is not null"), max_bits))
+    named_prints = prints.join(parts, prints.least == parts.node, "left").select(
+        "bits", F.coalesce("component", "least").alias("component_id"))
     return rows.join(named_prints, "bits").select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),
         "component_id")
@@ -77,7 +90,8 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """The row with the smallest id of each group of near duplicates, columns unchanged.
 
-    Of rows with that same id one stays.
+    Of rows with that same id one stays, also where their texts differ.  A row without an
+    id can't be told from others and goes.
     """
     groups = near_duplicates(docs, id_col, text_col, shingle, max_bits)
     kept = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(id_col)
@@ -86,20 +100,20 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def _links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Links whose components are those of all fingerprints within ``max_bits`` bits."""
-    lists = F.array(*[_entry(k, places) for k, places
-                      in enumerate(combinations(range(8), 8 - max_bits))])
-    entries = prints.select("bits", F.explode(lists).alias("list"))
+    """Links between smallest ids, with the components of all fingerprints within ``max_bits`` bits."""
+    lists = F.array(*[_entry(k, places) for k, places in enumerate(list_positions(8 - max_bits))])
+    entries = prints.select("bits", "least", F.explode(lists).alias("list"))
     found = saved(_compare(entries.repartition("list"), ["list"], max_bits, BLOCK))
     links = found.where("list is null").select("a", "b")
     # What is left are lists longer than a block: every two of their blocks meet.
-    long = found.where("list is not null").select("list", F.col("a").alias("bits"))
+    long = found.where("list is not null").select(
+        "list", F.col("a").alias("bits"), F.col("b").alias("least"))
     sizes = long.groupBy("list").agg(F.ceil(F.count("*") / (BLOCK // 4)).cast("int").alias("n"))
     dealt = (long.join(sizes, "list")
              .withColumn("own", F.pmod(F.xxhash64("bits"), F.col("n")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
              .select("list", F.least("own", "other").alias("i"),
-                     F.greatest("own", "other").alias("j"), "bits"))
+                     F.greatest("own", "other").alias("j"), "bits", "least"))
     met = _compare(dealt.repartition("list", "i", "j"), ["list", "i", "j"], max_bits, None)
     return links.union(met.select("a", "b"))
 
@@ -121,7 +135,7 @@ def _compare(rows: DataFrame, keys: list[str], max_bits: int, limit: int | None)
                                           schema=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = len(keys) + 1
+        width = len(keys) + 2
         held = np.zeros((0, width), dtype=np.int64)
         passed = None
         for part in batches:
@@ -130,37 +144,40 @@ def _compare(rows: DataFrame, keys: list[str], max_bits: int, limit: int | None)
             held = np.concatenate([held, np.stack(
                 [part.column(i).to_numpy().astype(np.int64) for i in range(width)], axis=1)])
             if passed is not None:
-                same = (held[:, :-1] == passed).all(axis=1)
+                same = (held[:, :-2] == passed).all(axis=1)
                 if same.any():
-                    yield batch(held[same, 0], held[same, -1], [None] * int(same.sum()))
+                    yield batch(held[same, 0], held[same, -2], held[same, -1])
                     held = held[~same]
                 if not len(held):
                     continue
                 passed = None
-            last = (held[:, :-1] == held[-1, :-1]).all(axis=1)
+            last = (held[:, :-2] == held[-1, :-2]).all(axis=1)
             yield batch(*_within(held[~last], max_bits))
             held = held[last]
             if limit is not None and len(held) > limit:
-                passed = held[-1, :-1].copy()
-                yield batch(held[:, 0], held[:, -1], [None] * len(held))
+                passed = held[-1, :-2].copy()
+                yield batch(held[:, 0], held[:, -2], held[:, -1])
                 held = held[:0]
         yield batch(*_within(held, max_bits))
 
-    return rows.select(*keys, "bits").sortWithinPartitions(*keys).mapInArrow(run, schema)
+    return rows.select(*keys, "bits", "least").sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
 def _within(rows: np.ndarray, max_bits: int) -> tuple[list, np.ndarray, np.ndarray]:
     """Links between rows of equal keys: each row with the next one, the one after it, and so on."""
     if not len(rows):
         return [], rows[:, -1], rows[:, -1]
-    bits = rows[:, -1].view(np.uint64)
-    group = np.cumsum((np.diff(rows[:, :-1], axis=0, prepend=rows[:1, :-1] - 1) != 0).any(axis=1))
+    bits = np.ascontiguousarray(rows[:, -2]).view(np.uint64)
+    group = np.cumsum((np.diff(rows[:, :-2], axis=0, prepend=rows[:1, :-2] - 1) != 0).any(axis=1))
     left, right = [], []
     at, apart = np.arange(len(rows)), 1
     while len(at):
         at = at[at + apart < len(rows)]
         at = at[group[at] == group[at + apart]]
-        near = at[np.bitwise_count(bits[at] ^ bits[at + apart]) <= max_bits]
+        differing = bits[at] ^ bits[at + apart]
+        shared = (differing.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
+        enough = shared >= 8 - max_bits
+        near = at[enough][np.bitwise_count(differing[enough]) <= max_bits]
         left.append(near)
         right.append(near + apart)
         apart += 1

@@ -47,7 +47,10 @@ def test_relative_aliases(spark):
                '<base href="/de/"><link rel=canonical href=9>',
                '<meta content="0; url=/de/9" http-equiv="refresh">',
                """<meta http-equiv=refresh content="0;URL='/de/9'">"""]
-    other = [canonical("/en/9"), canonical("?a=1"), canonical("#de"), canonical("mailto:a"),
+    blocked += [canonical("/en/1") + '<meta http-equiv="refresh" content="0; url=/de/9">',
+                canonical("/de/9") + '<meta http-equiv="refresh" content="0; url=/en/2">']
+    other = [f"<!-- {canonical('/de/9')} -->", f"<script>'{canonical('/de/9')}'</script>",
+             canonical("/en/9"), canonical("?a=1"), canonical("#de"), canonical("mailto:a"),
              canonical("/en/8?next=http://x.com/de/9"), '<meta http-equiv="refresh" content="300">']
     rows = [(i, f"http://x.com/de/page{i}", html) for i, html in enumerate(blocked + other)]
     rows.append((99, None, canonical("/de/9")))
@@ -102,6 +105,23 @@ def test_skipped_elements_end_with_their_parent():
     assert html_extract.main_text("<article>Some<template-part>thing</article>") == "Some thing"
 
 
+def test_names_of_what_holds_most_of_the_page_count_little():
+    # Made-up paragraphs and openings, as page templates have them.
+    first, second = ("Some words of an article that goes on and on. " * 4 for _ in range(2))
+    menu = '<nav><a href="/">Home</a> <a href="/n">News</a></nav><div class="sidebar">Also read this</div>'
+    footer = '<div class="footer-links">About us and our terms</div><footer>All rights reserved</footer>'
+    for opening in ('<form id="aspnetForm"><article>', '<div class="layout sidebar-right"><article>',
+                    '<div id="content-with-sidebar"><article>', '<div class="ad-free"><article>',
+                    '<div class="footer-sticky"><article>', '<div class="post-with-sidebar">',
+                    '<div class="col-md-8 widget-area-left"><article>',
+                    '<div class="nav-fixed"><div class="entry-content">'):
+        ends = "".join(f"</{tag}>" for tag in reversed(re.findall(r"<(\w+)", opening)))
+        page = f"<body>{menu}{opening}<p>{first}<p>{second}{ends}{footer}"
+        assert html_extract.main_text(page) == f"{first}{second}".strip(), opening
+    comments = '<section class="comments">' + f"<p>{first}" * 9 + "</section>"
+    assert html_extract.main_text(f"<article><p>{first}</article>{comments}") == first.strip()
+
+
 def test_lists_of_links_in_an_article_are_kept():
     links = "".join(f'<li><a href="/{i}">Source {i}</a></li>' for i in range(9))
     sources = " ".join(f"Source {i}" for i in range(9))
