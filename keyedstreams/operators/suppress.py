@@ -18,13 +18,19 @@ In batch this is computed without a sequential pass over a whole key:
    starts one.  Such updates cut the key's updates into independent segments; a
    running maximum and a running count in time blocks find them.
 3. Each segment's timers are followed in order.  One timer and one value are
-   all that is held, however many updates a segment has.
+   all that is held.
+4. A key that never pauses is one long segment.  It is cut into parts, and for each
+   update the first update after its part that a chain of timers from it leads to is
+   noted.  Doubling these leaps finds where the real chain enters each part in a number
+   of rounds that grows with the logarithm of the parts, and the parts are then
+   followed side by side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -32,6 +38,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from keyedstreams.operators import ordered
 from keyedstreams.operators.replay import replay
 
+#: Updates that one task follows in a row.
+LONGEST = 1 << 16
 _NEVER = 2 ** 63 - 1
 _MS_BLOCK = ordered.TIME_BLOCK_MS
 _PLACE = ["st_ms", "partition", "offset"]
@@ -73,7 +81,8 @@ def _emissions(updates: Iterator[dict]) -> Iterator[dict]:
 
 
 def suppress(updates: DataFrame, clock: DataFrame, group: Sequence[str], hold_ms: int,
-             value: str = "count", block_ms: int = _MS_BLOCK) -> DataFrame:
+             value: str = "count", block_ms: int = _MS_BLOCK, longest: int = LONGEST
+             ) -> DataFrame:
     """Emissions of held values: ``group`` columns, ``value`` and ``emitted_at_ms``.
 
     ``updates`` has partition, offset, ``ms`` (the update's time), ``st_ms``
@@ -97,7 +106,90 @@ def suppress(updates: DataFrame, clock: DataFrame, group: Sequence[str], hold_ms
     starts = F.coalesce(F.col("_before") < place, F.lit(True)).cast("int")
     segmented = ordered.running_aggregate(covered.withColumn("_starts", starts).drop("_before"),
                                           group, "_b", _PLACE, "_starts", "sum", "_segment")
+    segments = ordered.materialize(segmented.select(*group, "_segment", "_b", *_PLACE, "_end", value))
+    segment = [*group, "_segment"]
+    long = segments.groupBy(*segment).agg(F.count("*").alias("_n")).filter(
+        F.col("_n") > longest).select(*segment)
     schema = StructType([*updates.select(*group, value).schema,
                          StructField("emitted_at_ms", LongType())])
-    return replay(segmented.select(*group, "_segment", *_PLACE, "_end", value),
-                  [*group, "_segment"], _PLACE, _emissions, schema)
+    if long.isEmpty():
+        return replay(segments, segment, _PLACE, _emissions, schema)
+    return replay(segments.join(long, segment, "left_anti"), segment, _PLACE, _emissions,
+                  schema).union(_followed_in_parts(
+                      segments.join(long, segment, "left_semi"), segment, value, longest,
+                      block_ms).select(*group, value, "emitted_at_ms"))
+
+
+def _followed_in_parts(updates: DataFrame, segment: list[str], value: str, longest: int,
+                       block_ms: int) -> DataFrame:
+    """Emissions of long segments, with at most ``longest`` updates to follow in a task."""
+    place = F.struct(*[F.col(c).alias(c) for c in _PLACE])
+    placed = updates.select(*segment, place.alias("_at"), "_end", value)
+    # Each update stands at its own place and asks at its timer's end how many came before.
+    points = placed.select("*", F.col("_at").alias("_x"), F.lit(0).alias("_asks")).union(
+        placed.select("*", F.col("_end").alias("_x"), F.lit(1).alias("_asks"))).withColumn(
+        "_b", F.floor(F.col("_x.st_ms") / F.lit(block_ms)).cast("long"))
+    counted = ordered.running_aggregate(points, segment, "_b", ["_x", "_asks", "_at"],
+                                        1 - F.col("_asks"), "sum", "_c")
+    numbered = ordered.materialize(counted.groupBy(*segment, "_at").agg(
+        F.min(F.when(F.col("_asks") == 0, F.col("_c"))).cast("long").alias("n"),
+        (F.max(F.when(F.col("_asks") == 1, F.col("_c"))) + 1).cast("long").alias("next"),
+        F.first("_end.st_ms").alias("due"), F.first(value).alias(value)).drop("_at").withColumn(
+        "part", F.floor((F.col("n") - 1) / longest).cast("long")))
+    names = [*segment, "n"]
+    leaps = ordered.materialize(numbered.select(*names, "next", "part").groupBy(
+        *segment, "part").applyInArrow(lambda part: _leaps(part, names), StructType(
+            [*numbered.select(*names).schema, StructField("to", LongType())])))
+    entered = ordered.materialize(_entered(leaps, segment)).withColumn("timer", F.lit(True))
+    timers = numbered.drop(value).join(entered, names, "left").groupBy(*segment, "part").applyInArrow(
+        lambda part: _timers(part, names), StructType(
+            [*numbered.select(*names).schema, StructField("emitted_at_ms", LongType())]))
+    return timers.join(numbered.select(*names, value), names)
+
+
+def _entered(leaps: DataFrame, segment: list[str]) -> DataFrame:
+    """Where the chain of timers from a segment's first update enters each part."""
+    names = [*segment, "n"]
+    targets = leaps.select(*segment, F.col("to").alias("n")).distinct()
+    entered = leaps.filter(F.col("n") == 1).select(*names)
+    step = ordered.materialize(leaps.join(targets.union(entered), names, "left_semi"))
+    doubled = []
+    while not step.isEmpty():
+        doubled.append(step)
+        again = step.select(*names, F.col("to").alias("over")).join(
+            step.select(*[F.col(c).alias(f"{c}_2") for c in (*names, "to")]),
+            [*(F.col(c) == F.col(f"{c}_2") for c in segment), F.col("over") == F.col("n_2")])
+        step = ordered.materialize(again.select(*names, F.col("to_2").alias("to")))
+    for step in reversed(doubled):
+        entered = ordered.materialize(entered.union(
+            entered.join(step, names).select(*segment, F.col("to").alias("n"))).distinct())
+    return entered
+
+
+def _leaps(part: pa.Table, names: list[str]) -> pa.Table:
+    """For each update, the first one after the part that the timers from it on lead to."""
+    part = part.sort_by("n")
+    to = part["next"].to_pylist()
+    first, after = part["n"][0].as_py(), part["n"][-1].as_py() + 1
+    for i in range(len(to) - 1, -1, -1):
+        if to[i] < after:
+            to[i] = to[to[i] - first]
+    return part.select(names).append_column("to", pa.array(to, pa.int64()))
+
+
+def _timers(part: pa.Table, names: list[str]) -> pa.Table:
+    """For each timer of the part that ends, the number of the update it lets go, and when."""
+    part = part.sort_by("n")
+    following, due = part["next"].to_pylist(), part["due"].to_pylist()
+    started = part["timer"].to_pylist()
+    first, rows = part["n"][0].as_py(), []
+    for i, after in enumerate(following):
+        if started[i]:
+            if after - first < len(started):
+                started[after - first] = True
+            if due[i] != _NEVER:
+                rows.append(i)
+    found = part.take(pa.array(rows, pa.int64()))
+    last = pa.array([following[i] - 1 for i in rows], pa.int64())
+    return found.select(names).set_column(len(names) - 1, "n", last).append_column(
+        "emitted_at_ms", found["due"])

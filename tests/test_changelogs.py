@@ -38,9 +38,11 @@ def test_a_key_updated_more_often_than_the_hold(spark, partitions, late):
     updates = spark.createDataFrame(
         [(r["partition"], r["offset"], r["key"], r["ms"], r["st_ms"], r["value"]) for r in rows],
         "partition int, offset long, key string, ms long, st_ms long, count long")
-    found = suppress.suppress(updates, updates.select("partition", "offset", "st_ms"), ["key"], 5,
-                              block_ms=200)
-    assert sorted(map(tuple, found.collect())) == sorted(B.suppressed(rows, 5, rows))
+    want = sorted(B.suppressed(rows, 5, rows))
+    for longest in (suppress.LONGEST, 70):   # in one task, and in many parts
+        found = suppress.suppress(updates, updates.select("partition", "offset", "st_ms"), ["key"],
+                                  5, block_ms=200, longest=longest)
+        assert sorted(map(tuple, found.collect())) == want
 
 
 @pytest.mark.parametrize("partitions,late", [(1, 0), (3, 60_000)])
