@@ -33,6 +33,8 @@ from keyedstreams.streaming import tables as batches
 
 SECOND = 1000
 DAY_MS = 24 * 3600 * SECOND
+#: Persons whose lists of ages are made at once.
+AGE_ROWS = 10_000
 
 
 def _start(writer, checkpoint: str, available_now: bool = True):
@@ -205,6 +207,53 @@ def read_running_count(spark: SparkSession, out_dir: str) -> DataFrame:
                    .select(*columns)))
 
 
+def _remember(history: int):
+    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
+        last, ages = state.get if state.exists else (-1, [])
+        rows = _new_records(batches, last)
+        if rows is None:
+            return
+        ages = [int(a) for a in ages]
+        for start in range(0, len(rows), AGE_ROWS):
+            part = rows.iloc[start:start + AGE_ROWS]
+            ages += part["age"].astype(int).tolist()
+            seen = len(ages) - len(part)
+            lists = [ages[max(0, end - history):end] for end in range(seen + 1, len(ages) + 1)]
+            ages = ages[-history:]
+            listed = part[["partition", "offset", "key"]].assign(age=lists).explode("age")
+            listed.insert(3, "position", listed.groupby("offset").cumcount() + 1)
+            yield listed.astype({"age": int})
+        state.update((int(rows["offset"].iloc[-1]), ages))
+    return fn
+
+
+def run_age_history(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                    history: int = 10, max_files: int | None = None) -> None:
+    """For each person, the ages of the last ``history`` persons of its partition.
+
+    Each partition's last ages are kept over batches and restarts.  Rows carry the lines
+    that log them, so a row and its lines are written together, once.
+    """
+    people = decoded_stream(spark, source_dir, max_files).where(
+        F.col("status") == P.STATUS_OK).select("partition", "offset", "key", "age")
+    listed = people.groupBy("partition").applyInPandasWithState(
+        _remember(history), "partition int, offset long, key string, position int, age int",
+        "last long, ages array<int>", "append", GroupStateTimeout.NoTimeout)
+    lines = F.array(F.concat(F.lit("key: "), F.coalesce("key", F.lit("null"))),
+                    F.concat(F.lit("v: "), F.col("age").cast("string")))
+    _write(listed.withColumn("lines", lines), f"{out_dir}/ages", checkpoint)
+
+
+def read_age_history(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{out_dir}/ages").drop("lines")
+
+
+def read_age_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The logged lines; a partition's are in order of offset, position and ``number``."""
+    return spark.read.parquet(f"{out_dir}/ages").select(
+        "partition", "offset", "position", F.posexplode("lines").alias("number", "line"))
+
+
 def run_avro_export(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                     zone: str = "UTC", max_files: int | None = None) -> None:
     """Convert JSON persons to Avro files continuously; null names are rejected."""

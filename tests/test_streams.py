@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from keyedstreams.plans import joins, tables
+from keyedstreams.plans import joins, persons, tables
 from keyedstreams.streaming import jobs
 from tests.helpers import at, iso, person_json, write_topic
 
@@ -91,6 +91,20 @@ def test_join_grace_is_that_of_each_partition(spark, scratch):
     assert [tuple(r) for r in jobs.read_join_pair_count(spark, out).collect()] == [("a", 2)]
 
 
+def test_ages_are_remembered_over_a_restart(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "AGE_ROWS", 3)
+    rows = [(None if i % 5 == 0 else "ab"[i % 2], b"{" if i == 4 else person_json(f"n{i}", 20 + i),
+             i % 2, i // 2, at(i)) for i in range(30)]
+    out = replay(spark, scratch, jobs.run_age_history, [rows[:13], rows[9:10] + rows[13:]])
+    write_topic(spark, scratch, "person_topic", rows)
+    want = persons.person_age_history(spark, scratch)
+    found = jobs.read_age_history(spark, out).select(want.columns)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    log = jobs.read_age_log(spark, out).where("partition = 1 and offset = 1").orderBy(
+        "position", "number")
+    assert [r["line"] for r in log.collect()] == ["key: b", "v: 21", "key: b", "v: 23"]
+
+
 def test_partners_are_found_however_far_a_partition_is_behind(spark, scratch):
     """Made-up keys; partition 1 is a year behind, and times go back in partition 0."""
     year = 365 * 24 * 3600
