@@ -106,7 +106,7 @@ def suppress(updates: DataFrame, clock: DataFrame, group: Sequence[str], hold_ms
     starts = F.coalesce(F.col("_before") < place, F.lit(True)).cast("int")
     segmented = ordered.running_aggregate(covered.withColumn("_starts", starts).drop("_before"),
                                           group, "_b", _PLACE, "_starts", "sum", "_segment")
-    segments = ordered.materialize(segmented.select(*group, "_segment", "_b", *_PLACE, "_end", value))
+    segments = ordered.materialize(segmented.select(*group, "_segment", *_PLACE, "_end", value))
     segment = [*group, "_segment"]
     long = segments.groupBy(*segment).agg(F.count("*").alias("_n")).filter(
         F.col("_n") > longest).select(*segment)
@@ -114,10 +114,11 @@ def suppress(updates: DataFrame, clock: DataFrame, group: Sequence[str], hold_ms
                          StructField("emitted_at_ms", LongType())])
     if long.isEmpty():
         return replay(segments, segment, _PLACE, _emissions, schema)
-    return replay(segments.join(long, segment, "left_anti"), segment, _PLACE, _emissions,
-                  schema).union(_followed_in_parts(
-                      segments.join(long, segment, "left_semi"), segment, value, longest,
-                      block_ms).select(*group, value, "emitted_at_ms"))
+    short = segments.join(long, segment, "left_anti")
+    in_parts = _followed_in_parts(segments.join(long, segment, "left_semi"), segment, value,
+                                  longest, block_ms)
+    return replay(short, segment, _PLACE, _emissions, schema).union(
+        in_parts.select(*group, value, "emitted_at_ms"))
 
 
 def _followed_in_parts(updates: DataFrame, segment: list[str], value: str, longest: int,

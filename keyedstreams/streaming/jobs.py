@@ -25,7 +25,7 @@ from keyedstreams.functions import pair as PR
 from keyedstreams.functions import person as P
 from keyedstreams.functions import times
 from keyedstreams.operators import joins, ordered
-from keyedstreams.plans import avro, persons, records, tables
+from keyedstreams.plans import avro, persons, tables
 from keyedstreams.plans import joins as pairs
 from keyedstreams.plans.joins import JOIN_GRACE_MS
 from keyedstreams.sources import sinks, topics
