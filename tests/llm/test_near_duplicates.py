@@ -11,6 +11,7 @@ from xxhash import xxh64_intdigest
 
 from keyedstreams.llm import embedding_dedup, mixing, simhash_dedup
 from keyedstreams.llm.components import connected_components
+from keyedstreams.llm.embedding_dedup import MOST_PIVOTS
 
 
 def smallest_reachable(nodes, links) -> dict:
@@ -105,6 +106,36 @@ def test_embeddings_of_every_length_are_compared(spark):
                          for i in range(len(vectors))}
 
 
+def test_copies_of_embeddings_count_as_links(spark):
+    """Copies far beyond a list's block, a near duplicate of them, a row without id and a repeat."""
+    rng = np.random.default_rng(4)
+    base, other, lone = rng.normal(size=(3, 16))
+    near = base + 0.01 * rng.normal(size=16)
+    rows = [(i, base) for i in range(5, 3005)] + [(4, near), (1, other), (1, other), (2, lone),
+                                                  (None, lone)]
+    df = spark.createDataFrame([(i, v.tolist(), "x") for i, v in rows],
+                               "vec_id long, embedding array<double>, copies string")
+    found = sorted(((r["vec_id"] or -1, r["n_links"], r["component_id"]) for r in
+                    embedding_dedup.near_duplicates(df).collect()))
+    assert found == [(-1, 0, None), (1, 1, 1), (1, 1, 1), (2, 0, 2), (4, 3000, 4),
+                     *[(i, 3000, 4) for i in range(5, 3005)]]
+
+
+@pytest.mark.parametrize("count", [1265, MOST_PIVOTS])
+def test_recall_holds_as_pivots_grow(spark, count):
+    """As many pivots as for 100,000 vectors and for any large table; pairs just above 0.9."""
+    rng = np.random.default_rng(9)
+    first, away = rng.normal(size=(2, 600, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    away -= (first * away).sum(axis=1, keepdims=True) * first
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    pairs = np.concatenate([first, 0.901 * first + np.sqrt(1 - 0.901 ** 2) * away])
+    df = spark.createDataFrame(list(enumerate(pairs.tolist())),
+                               "vec_id long, embedding array<double>")
+    linked = embedding_dedup.near_duplicates(df, pivots=count).where("n_links > 0").count()
+    assert linked >= 0.97 * len(pairs)
+
+
 def test_mix_reaches_targets(spark):
     sources = ["b", "a", "a", "a", "a", None, "ä"]
     rows = [(i, "w " * (1 + i % 5), sources[i % 7], "x") for i in range(7000)]
