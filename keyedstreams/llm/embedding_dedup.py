@@ -13,7 +13,7 @@ from math import ceil, sqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, LongType, StructField, StructType)
 
@@ -78,10 +78,14 @@ def _unit_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     rows = df.select(F.col(id_col).cast("long").alias("id"), value.alias("v"))
     rows = rows.select("id", F.when(usable, F.col("v")).alias("v"))
     largest = F.array_max(F.transform("v", F.abs))
-    rows = rows.select("id", F.transform("v", lambda x: x / largest).alias("v"))
+    rows = rows.select("id", _divided("v", largest).alias("v"))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    return rows.select("id", norm.alias("norm"), "v").select(
-        "id", F.transform("v", lambda x: x / F.col("norm")).alias("unit"))
+    return rows.select("id", _divided("v", norm).alias("unit"))
+
+
+def _divided(vector: str, divisor: Column) -> Column:
+    """The vector over ``divisor``, which the outer function computes once, not per component."""
+    return F.transform(F.array(divisor), lambda d: F.transform(vector, lambda x: x / d))[0]
 
 
 def near_duplicates(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
