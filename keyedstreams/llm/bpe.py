@@ -30,6 +30,29 @@ TOGETHER = 8_000_000
 _NOT_SPACE = regex.compile("[\x1c-\x1f]")
 _SPACE = regex.compile(r"\p{White_Space}+")
 
+#: Small forms of capitals that Unicode gained after version 15.1, which ``str.lower`` doesn't know.
+_NEW_SMALL = {0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7DC: 0x19B,
+              **{c: c + 1 for c in (0xA7CC, 0xA7CE, 0xA7D2, 0xA7D4, 0xA7DA)},
+              **{c: c + 0x20 for c in range(0x10D50, 0x10D66)},
+              **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}}
+
+#: Letters and numbers that Unicode gained after version 16.  Tokenizers don't know them yet,
+#: ``regex`` does.
+_NEW_LETTERS = regex.compile(
+    "["
+    "\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7DD\uA7E2\uA7F1"
+    "\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7"
+    "\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1"
+    "\U0001246F\U00012475-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016EB8"
+    "\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    "\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2"
+    "\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81"
+    "\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2"
+    "\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF"
+    "\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    "\U0003D000-\U0003FC3F"
+    "]")
+
 
 def _byte_letters() -> list[str]:
     """The visible character that stands for each byte in byte-level vocabularies."""
@@ -157,8 +180,16 @@ class WordBpe:
         else:
             # A capital sigma has the same small form wherever it stands.
             chunk = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
+            if not chunk.isprintable():
+                return self.rare_pieces(chunk.translate(_NEW_SMALL))
         return [w.encode("utf-8", "replace") for w in self.pattern.findall(chunk)]
 
+    def rare_pieces(self, chunk: str) -> list[bytes]:
+        """The words of a run that may hold letters of the newest Unicode, which count as symbols."""
+        known = _NEW_LETTERS.sub("\0", chunk)
+        return [chunk[m.start():m.end()].encode("utf-8", "replace")
+                for m in self.pattern.finditer(known)]
+
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         chunks: dict[str, bytes] = dict.fromkeys(c for t in texts for c in _split(t or ""))

@@ -42,6 +42,18 @@ def test_documents_equal_the_library(spark, library, sf001):
         assert np.frombuffer(row["token_ids"], "<u4").tolist() == ids
 
 
+def test_every_code_point_is_split_like_the_library(library):
+    """After a letter and between digits; surrogates can't stand in a text."""
+    model = bpe.WordBpe.load(bpe.vocabulary_path())
+    points = [*range(0xD800), *range(0xE000, 0x110000)]
+    for start in range(0, len(points), 50_000):
+        texts = [f"a{chr(c)}b1{chr(c)}2" for c in points[start:start + 50_000]]
+        expected = library.encode_batch_fast(texts, add_special_tokens=False)
+        found = model.encode(texts)
+        assert [t for t, ids, e in zip(texts, found, expected)
+                if np.frombuffer(ids, "<u4").tolist() != e.ids] == []
+
+
 def plain_phrases(text: str) -> set[str]:
     phrases, phrase = set(), ""
     for letter in text:
