@@ -6,7 +6,8 @@ generated code and Catalyst can push filters toward the scan.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -87,14 +88,39 @@ def peek(df: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, Observ
     return df.observe(obs, *[c.alias(n) for n, c in metrics.items()]), obs
 
 
-def process(df: DataFrame, processor: Callable, schema: str) -> DataFrame:
-    """Run a user's processor over each batch of rows as pandas frames.
+@dataclass(frozen=True)
+class RecordFunction:
+    """A plain Python processor of a record's key and value.
 
-    ``processor`` takes a pandas DataFrame and returns one with ``schema``
-    (empty when it forwards nothing).
+    ``function`` returns or yields a tuple of the columns ``returns`` for each record that
+    it forwards; none, or no result at all, forwards nothing.
     """
-    def run(batches):
-        for pdf in batches:
-            yield processor(pdf)
 
-    return df.mapInPandas(run, schema)
+    function: Callable[[object, object], Iterable[tuple] | None]
+    returns: str = "key string, value string"
+
+
+def process(df: DataFrame, processor: RecordFunction, keep: Sequence[str] = ()) -> DataFrame:
+    """The records that a processor forwards, after the columns ``keep`` of the one it was given."""
+    function = processor.function
+
+    class Forward:
+        def eval(self, key, value):
+            yield from function(key, value) or ()
+
+    given = df.select(F.struct(*keep).alias("_kept") if keep else F.lit(None).alias("_kept"),
+                      F.col("key").alias("_key"), F.col("value").alias("_value"))
+    forward = F.udtf(Forward, returnType=processor.returns)
+    joined = given.lateralJoin(forward(F.col("_key").outer(), F.col("_value").outer()))
+    return joined.select(*[F.col("_kept")[c].alias(c) for c in keep], *joined.columns[3:])
+
+
+def forward(df: DataFrame, processor: RecordFunction | Callable[[Column, Column], Column]
+            ) -> DataFrame:
+    """The records that a processor forwards: a Python one, or one of Column functions.
+
+    The latter returns an array of structs and runs in generated code.
+    """
+    if isinstance(processor, RecordFunction):
+        return process(df, processor)
+    return flat_map(df, processor(F.col("key"), F.col("value")))

@@ -52,16 +52,18 @@ def words_to_keys(key: Column, value: Column) -> Column:
 
 
 def text_word_count(spark: SparkSession, data_dir: str,
-                    processor: Callable[[Column, Column], Column] = words_to_keys,
+                    processor: Callable[[Column, Column], Column] | routing.RecordFunction
+                    = words_to_keys,
                     out_dir: str | None = None) -> DataFrame:
     """Records forwarded per key by a processor of the text topic; by default, words.
 
     ``processor`` takes a record's key and value and returns an array of (key,
-    value) structs, one for each record to forward.  With ``out_dir`` they are
-    written to ``out_dir/forwarded`` and counted from there.
+    value) structs, one for each record to forward; a plain Python function goes in a
+    ``RecordFunction``.  With ``out_dir`` the forwarded records are written to
+    ``out_dir/forwarded`` and counted from there.
     """
     records = text_records(spark, data_dir)
-    forwarded = routing.flat_map(records, processor(F.col("key"), F.col("value")))
+    forwarded = routing.forward(records, processor)
     if out_dir:
         sinks.write_topic(forwarded, f"{out_dir}/forwarded")
         forwarded = spark.read.parquet(f"{out_dir}/forwarded")
@@ -83,9 +85,14 @@ def run_processor(records: DataFrame, processor: Callable[[Column, Column], Colu
 
 
 def text_custom_processor(spark: SparkSession, data_dir: str,
-                          processor: Callable[[Column, Column], Column] = topology_log_line
-                          ) -> DataFrame:
-    """The processor's log line per record of the text topic."""
+                          processor: Callable[[Column, Column], Column] | routing.RecordFunction
+                          = topology_log_line) -> DataFrame:
+    """The processor's log line per record of the text topic.
+
+    A Python processor yields any number of lines for a record and returns ``line string``.
+    """
+    if isinstance(processor, routing.RecordFunction):
+        return routing.process(text_records(spark, data_dir), processor, ["partition", "offset"])
     log, _ = run_processor(text_records(spark, data_dir), processor)
     return log
 
