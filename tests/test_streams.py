@@ -140,3 +140,37 @@ def test_store_is_rebuilt_from_the_changelog_of_a_stream(spark, scratch):
     jobs.write_latest_pair_changelog(spark, out, f"{scratch}/log")
     rebuilt = tables.store_restore_from_changelog(spark, f"{scratch}/log")
     assert sorted(map(tuple, rebuilt.select("key", "left_name", "right_name").collect())) == want
+
+
+@pytest.mark.parametrize("run", [jobs.run_join_pair_count, jobs.run_latest_pair_store,
+                                 jobs.run_age_history, jobs.run_event_time_assign,
+                                 jobs.run_session_count])
+def test_no_filter_repeats_the_decoder(spark, scratch, monkeypatch, capsys, run):
+    write_topic(spark, f"{scratch}/in", "t", [("random1", person_json(), 0, 0, at(0))])
+    decoded = []
+
+    def followed(plan, *_, **__):
+        plan.explain()
+        decoded.append(capsys.readouterr().out)
+        raise InterruptedError
+
+    monkeypatch.setattr(jobs, "_write", followed)
+    monkeypatch.setattr(jobs, "in_order", followed)
+    with pytest.raises(InterruptedError):
+        run(spark, f"{scratch}/in/*", f"{scratch}/out", f"{scratch}/checkpoint")
+    assert "from_json" in decoded[0]
+    assert not [line for line in decoded[0].splitlines() if "Filter" in line and "from_json" in line]
+
+
+def test_windows_of_an_hour_share_their_held_counts(spark, scratch):
+    def row(offset, seconds):
+        return ("random1", person_json(event=iso(seconds)), 0, offset, at(seconds))
+
+    hour = [row(i, 10 * (i // 2)) for i in range(40)]
+    out = replay(spark, scratch, jobs.run_suppressed_count, [hour])
+    held = spark.read.format("statestore").load(f"{scratch}/checkpoint/emissions")
+    assert held.count() <= 2
+    replay(spark, scratch, jobs.run_suppressed_count, [[row(40, 5000)], [row(41, 9000)]])
+    found = spark.read.parquet(f"{out}/emissions").where(
+        F.col("window_start_ms") < int(at(1000).timestamp() * 1000))
+    assert [r["count"] for r in found.collect()] == [2] * 20
