@@ -6,7 +6,7 @@ Persons are split at age 34: 'greaterThan34' takes ages of 34 and over,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -156,15 +156,19 @@ def person_age_history(spark: SparkSession, data_dir: str,
     """For each person, the ages of the last ``history`` persons of its partition.
 
     Position 1 is the oldest of the list and the person itself is last.
-    ``history=None`` keeps every earlier age.  Each person gets its dense
-    position in the partition; the list is then a join on
-    ``(partition, position)``, spread over all tasks, instead of a window
-    that would hold a whole partition in one task.
+    Each person gets its dense position in the partition.  Blocks of positions are
+    then followed side by side, each with copies of the last persons before it, so
+    a person is shuffled once and not once for each list that it is in.
+
+    ``history=None`` keeps every earlier age.  These lists have no bound, so they are a
+    join on ``(partition, position)``.
     """
     persons = ordered.partition_position(
         records.ok_persons(spark, data_dir).select("partition", "offset", "key", "age"),
         "n")
-    first = F.lit(1) if history is None else F.greatest(F.lit(1), F.col("n") - (history - 1))
+    if history is not None:
+        return _recent_ages(persons, history)
+    first = F.lit(1)
     wanted = persons.select(
         "partition", "offset", "key", first.alias("_first"),
         F.explode(F.sequence(first, F.col("n"))).alias("_j"))
@@ -175,6 +179,20 @@ def person_age_history(spark: SparkSession, data_dir: str,
         F.col("_age").alias("age"))
 
 
+def _recent_ages(persons: DataFrame, history: int, block: int = ordered.OFFSET_BLOCK) -> DataFrame:
+    """The last ``history`` ages up to each person; ``n`` is its position in the partition."""
+    block = max(block, history)
+    own = F.floor(F.col("n") / block)
+    follows = F.floor((F.col("n") + (history - 1)) / block)
+    placed = persons.withColumn("_own", own).withColumn("_b", F.explode(F.sequence(own, follows)))
+    recent = Window.partitionBy("partition", "_b").orderBy("n").rowsBetween(1 - history, 0)
+    listed = placed.withColumn("_ages", F.collect_list("age").over(recent)).filter(
+        F.col("_b") == F.col("_own"))
+    return listed.select("partition", "offset", "key",
+                         F.posexplode("_ages").alias("position", "age")).withColumn(
+        "position", F.col("position") + 1)
+
+
 def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of persons per key text over the whole topic."""
     return records.ok_persons(spark, data_dir, with_key=True).groupBy("key").count()

@@ -110,3 +110,13 @@ def test_windows_of_the_hour_before_a_lookup(spark, scratch):
                       for r in found if r["kind"] == "tumbling")
     assert tumbling == [(1, 0), (1, 30), (2, 30)]
     assert {r["kind"] for r in found} == {"tumbling", "hopping", "session", "sliding"}
+
+
+@pytest.mark.parametrize("history", [1, 3, 6])
+def test_recent_ages_reach_over_blocks(spark, history):
+    people = spark.createDataFrame([(0, 2 * n, "a", n, 20 + n) for n in range(1, 30)],
+                                   "partition int, offset long, key string, n long, age int")
+    found = persons._recent_ages(people, history, block=4).select("offset", "position", "age")
+    want = [(2 * n, i + 1, 20 + m) for n in range(1, 30)
+            for i, m in enumerate(range(max(1, n - history + 1), n + 1))]
+    assert sorted(map(tuple, found.collect())) == want
