@@ -31,18 +31,20 @@ def first_branch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tumbling_count_hot_keys(spark: SparkSession, data_dir: str, size_s: int = 30,
-                            grace_s: int = 10) -> DataFrame:
+                            grace_s: int = 10,
+                            branch: DataFrame | None = None) -> DataFrame:
     """Counts per key in 30 s tumbling windows with 10 s of grace."""
-    counts = windows.windowed_counts(first_branch(spark, data_dir), "key", "ms", "stream_ms",
-                                     size_s * SECOND, grace_ms=grace_s * SECOND)
+    counts = windows.windowed_counts(branch or first_branch(spark, data_dir), "key", "ms",
+                                     "stream_ms", size_s * SECOND, grace_ms=grace_s * SECOND)
     return counts.select("key", "window_start", "window_end", "count")
 
 
 def hopping_count_hot_keys(spark: SparkSession, data_dir: str, size_s: int = 30,
-                           step_s: int = 10, grace_s: int = 10) -> DataFrame:
+                           step_s: int = 10, grace_s: int = 10,
+                           branch: DataFrame | None = None) -> DataFrame:
     """Counts per key in 30 s windows every 10 s, with 10 s of grace per window."""
-    counts = windows.windowed_counts(first_branch(spark, data_dir), "key", "ms", "stream_ms",
-                                     size_s * SECOND, step_s * SECOND, grace_s * SECOND)
+    counts = windows.windowed_counts(branch or first_branch(spark, data_dir), "key", "ms",
+                                     "stream_ms", size_s * SECOND, step_s * SECOND, grace_s * SECOND)
     return counts.select("key", "window_start", "window_end", "count")
 
 
@@ -56,9 +58,10 @@ def late_record_report(spark: SparkSession, data_dir: str, size_s: int = 30,
                        "stream_time")
 
 
-def session_count_hot_keys(spark: SparkSession, data_dir: str, gap_s: int = 5) -> DataFrame:
+def session_count_hot_keys(spark: SparkSession, data_dir: str, gap_s: int = 5,
+                           branch: DataFrame | None = None) -> DataFrame:
     """Sessions per key: times at most 5 s apart share one."""
-    sessions = windows.session_counts(first_branch(spark, data_dir), "key", "ms",
+    sessions = windows.session_counts(branch or first_branch(spark, data_dir), "key", "ms",
                                       gap_s * SECOND)
     return sessions.select("key",
                            F.timestamp_millis("session_start_ms").alias("window_start"),
@@ -66,9 +69,11 @@ def session_count_hot_keys(spark: SparkSession, data_dir: str, gap_s: int = 5) -
                            "count")
 
 
-def sliding_count_hot_keys(spark: SparkSession, data_dir: str, diff_s: int = 10) -> DataFrame:
+def sliding_count_hot_keys(spark: SparkSession, data_dir: str, diff_s: int = 10,
+                           branch: DataFrame | None = None) -> DataFrame:
     """Counts in 10 s sliding windows placed by the records themselves."""
-    slid = windows.sliding_counts(first_branch(spark, data_dir), "key", "ms", diff_s * SECOND)
+    slid = windows.sliding_counts(branch or first_branch(spark, data_dir), "key", "ms",
+                                  diff_s * SECOND)
     return slid.select("key", F.timestamp_millis("window_start_ms").alias("window_start"),
                        F.timestamp_millis("window_end_ms").alias("window_end"), "count")
 
@@ -126,13 +131,15 @@ def window_count_lookup(spark: SparkSession, data_dir: str, lookback_s: int = 36
 
     Each kind of window count is first kept as a table named for it, under
     ``out_dir`` or else a new work folder; the requests are answered from those.
+    The topic is decoded once for all kinds.
     """
     folder = out_dir or session.run_folder(spark, "window-counts")
     kinds = {"tumbling": tumbling_count_hot_keys, "hopping": hopping_count_hot_keys,
              "session": session_count_hot_keys, "sliding": sliding_count_hot_keys}
+    branch = ordered.materialize(first_branch(spark, data_dir))
     kept = None
     for kind, job in kinds.items():
-        job(spark, data_dir).write.parquet(f"{folder}/{kind}")
+        job(spark, data_dir, branch=branch).write.parquet(f"{folder}/{kind}")
         rows = spark.read.parquet(f"{folder}/{kind}").withColumn("kind", F.lit(kind))
         kept = rows if kept is None else kept.unionByName(rows)
     span = lookback_s * 1_000_000

@@ -120,3 +120,14 @@ def test_recent_ages_reach_over_blocks(spark, history):
     want = [(2 * n, i + 1, 20 + m) for n in range(1, 30)
             for i, m in enumerate(range(max(1, n - history + 1), n + 1))]
     assert sorted(map(tuple, found.collect())) == want
+
+
+def test_window_lookups_read_the_topic_once(spark, scratch, monkeypatch):
+    write_topic(spark, scratch, "person_topic", [("random1", person_json(event=iso(0)), 0, 0, at(0))])
+    spark.createDataFrame([(1, "s", "random1", at(60))], "request_id long, store_name string, "
+                          "requested_key string, requested_at timestamp").write.parquet(
+        f"{scratch}/lookup_requests.parquet")
+    reads, first_branch = [], windows.first_branch
+    monkeypatch.setattr(windows, "first_branch", lambda *a: reads.append(a) or first_branch(*a))
+    assert windows.window_count_lookup(spark, scratch).count() >= 4
+    assert len(reads) == 1
