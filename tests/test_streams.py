@@ -36,6 +36,15 @@ def test_malformed_records_are_only_in_quarantine(spark, scratch):
         (0, 1, b"b", b"{")]
 
 
+def test_copies_in_one_partition_are_dropped_by_many_tasks(spark, scratch):
+    rows = [("a", person_json(f"n{i}", 20), 0, i, at(i)) for i in range(40)]
+    out = replay(spark, scratch, jobs.run_person_decode, [rows[:25], rows[20:], rows[39:]])
+    found = jobs.read_person_decode(spark, out).select("offset", "name")
+    assert sorted(map(tuple, found.collect())) == [(i, f"n{i}") for i in range(40)]
+    held = spark.read.format("statestore").load(f"{scratch}/checkpoint")
+    assert held.count() == jobs.SLICES
+
+
 def test_event_times_keep_their_clock_over_a_restart(spark, scratch):
     def row(offset, event):
         return ("a", person_json(event=event), 0, offset, at(offset))
