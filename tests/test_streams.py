@@ -5,6 +5,8 @@ The people and their times are made up for the tests.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +89,18 @@ def test_running_counts_follow_the_clocks_of_all_partitions(spark, scratch):
     assert jobs.read_quarantine(spark, f"{out}/counts").count() == 1
 
 
+def test_running_counts_take_large_inputs_in_several_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "COUNT_BYTES", 1)
+    for number in range(3):
+        write_topic(spark, f"{scratch}/in", f"f{number}", [
+            ("a", person_json(), 0, i, at(i)) for i in range(5 * number, 5 * number + 5)])
+    jobs.run_running_count(spark, f"{scratch}/in/*", f"{scratch}/out", f"{scratch}/checkpoint",
+                           max_files=1)
+    found = jobs.read_running_count(spark, f"{scratch}/out").select("offset", "count")
+    assert sorted(map(tuple, found.collect())) == [(i, i + 1) for i in range(15)]
+    assert len(list(Path(f"{scratch}/checkpoint/counts/commits").glob("[0-9]*"))) >= 3
+
+
 def test_join_grace_is_that_of_each_partition(spark, scratch):
     day = 24 * 3600
 
