@@ -10,7 +10,7 @@ import random
 
 import pytest
 
-from keyedstreams.operators import suppress, windows as window_operators
+from keyedstreams.operators import ordered, suppress, windows as window_operators
 from keyedstreams.plans import joins, persons, tables, windows
 from tests import bruteforce as B
 from tests.helpers import at, iso, person_json, write_topic
@@ -73,6 +73,16 @@ def test_greatest_counts_of_the_changelogs_are_the_counts(spark, sf001):
     assert greatest(joins.join_count_changelog(spark, sf001, 3600), "key", "pairs") == counts
 
 
+def test_many_pairs_are_numbered_by_many_tasks(spark, scratch, monkeypatch):
+    write_topic(spark, scratch, "person_topic", [
+        ("a", person_json(f"p{i}", 20 + 20 * (i % 2)), 0, i, at(10 * i)) for i in range(200)])
+    want = sorted(map(tuple, joins.join_count_changelog(spark, scratch).collect()))
+    monkeypatch.setattr(ordered, "TASK_ROWS", 20)
+    found = joins.join_count_changelog(spark, scratch)
+    assert found.rdd.getNumPartitions() >= len(want) / 20 > 8
+    assert sorted(map(tuple, found.collect())) == want
+
+
 def test_store_is_restored_from_the_logged_pairs(spark, scratch):
     write_topic(spark, scratch, "person_topic", [
         ("k", person_json("old1", 40), 0, 0, at(0)), ("k", person_json("young1", 20), 0, 1, at(5)),
