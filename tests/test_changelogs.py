@@ -73,12 +73,13 @@ def test_greatest_counts_of_the_changelogs_are_the_counts(spark, sf001):
     assert greatest(joins.join_count_changelog(spark, sf001, 3600), "key", "pairs") == counts
 
 
-def test_many_pairs_are_numbered_by_many_tasks(spark, scratch, monkeypatch):
+@pytest.mark.parametrize("changelog", [joins.join_count_changelog, tables.window_join_changelog])
+def test_many_pairs_are_numbered_by_many_tasks(spark, scratch, monkeypatch, changelog):
     write_topic(spark, scratch, "person_topic", [
         ("a", person_json(f"p{i}", 20 + 20 * (i % 2)), 0, i, at(10 * i)) for i in range(200)])
-    want = sorted(map(tuple, joins.join_count_changelog(spark, scratch).collect()))
+    want = sorted(map(tuple, changelog(spark, scratch).collect()))
     monkeypatch.setattr(ordered, "TASK_ROWS", 20)
-    found = joins.join_count_changelog(spark, scratch)
+    found = changelog(spark, scratch)
     assert found.rdd.getNumPartitions() >= len(want) / 20 > 8
     assert sorted(map(tuple, found.collect())) == want
 
