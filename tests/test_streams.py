@@ -73,6 +73,17 @@ def test_unreadable_times_are_not_counted(spark, scratch, run, table):
     assert [r["count"] for r in closed.collect()] == [2]
 
 
+@pytest.mark.parametrize("run, folders", [(jobs.run_tumbling_count, ("landing", "counts"))])
+def test_window_counts_keep_few_parts_of_state(spark, scratch, monkeypatch, run, folders):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(jobs, "SMALL_STATE", 2)
+    replay(spark, scratch, run, [[("random1", person_json(event=iso(1)), 0, 0, at(0))]])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+    for folder in folders:
+        parts = Path(f"{scratch}/checkpoint/{folder}/state/0").iterdir()
+        assert len([p for p in parts if p.name.isdigit()]) == 2
+
+
 def test_running_counts_follow_the_clocks_of_all_partitions(spark, scratch):
     def row(partition, offset, seconds, key="a", value=person_json()):
         return (key, value, partition, offset, at(seconds))
