@@ -73,7 +73,8 @@ def test_unreadable_times_are_not_counted(spark, scratch, run, table):
     assert [r["count"] for r in closed.collect()] == [2]
 
 
-@pytest.mark.parametrize("run, folders", [(jobs.run_tumbling_count, ("landing", "counts"))])
+@pytest.mark.parametrize("run, folders", [(jobs.run_tumbling_count, ("landing", "counts")),
+                                          (jobs.run_session_count, ("landing", "sessions"))])
 def test_window_counts_keep_few_parts_of_state(spark, scratch, monkeypatch, run, folders):
     usual = spark.conf.get("spark.sql.shuffle.partitions")
     monkeypatch.setattr(jobs, "SMALL_STATE", 2)
