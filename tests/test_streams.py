@@ -74,7 +74,8 @@ def test_unreadable_times_are_not_counted(spark, scratch, run, table):
 
 
 @pytest.mark.parametrize("run, folders", [(jobs.run_tumbling_count, ("landing", "counts")),
-                                          (jobs.run_session_count, ("landing", "sessions"))])
+                                          (jobs.run_session_count, ("landing", "sessions")),
+                                          (jobs.run_sliding_count, ("landing", "sliding"))])
 def test_window_counts_keep_few_parts_of_state(spark, scratch, monkeypatch, run, folders):
     usual = spark.conf.get("spark.sql.shuffle.partitions")
     monkeypatch.setattr(jobs, "SMALL_STATE", 2)
