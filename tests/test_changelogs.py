@@ -9,6 +9,8 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from keyedstreams.operators import ordered, suppress, windows as window_operators
 from keyedstreams.plans import joins, persons, tables, windows
@@ -45,6 +47,27 @@ def test_a_key_updated_more_often_than_the_hold(spark, partitions, late):
         assert sorted(map(tuple, found.collect())) == want
 
 
+@pytest.mark.parametrize("fn,current", [("sum", True), ("max", False), ("min", True)])
+def test_rows_of_long_groups_are_sorted_once_and_by_many_tasks(spark, monkeypatch, fn, current):
+    monkeypatch.setattr(ordered, "TASK_ROWS", 20)
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    rows = spark.range(300).selectExpr(
+        "if(id % 9 = 0, concat('k', id), 'busy') AS key", "id DIV 7 AS block", "id AS place",
+        "if(id < 9, null, id * 37 % 101) AS x")
+    found = ordered.running_aggregate(rows, ["key"], "block", ["place"], "x", fn, "found", current)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")   # as for large tables
+    try:
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    earlier = Window.partitionBy("key").orderBy("place").rowsBetween(
+        Window.unboundedPreceding, 0 if current else -1)
+    want = getattr(F, fn)("x").over(earlier)
+    plain = rows.select("place", F.coalesce(want, F.lit(0)) if fn == "sum" else want)
+    assert sorted(found.select("place", "found").collect()) == sorted(plain.collect())
+    assert found.filter("key = 'busy'").select(F.spark_partition_id()).distinct().count() > 1
+
+
 @pytest.mark.parametrize("partitions,late", [(1, 0), (3, 60_000)])
 def test_sessions_grow_and_merge(spark, partitions, late):
     rows = busy_rows(300, partitions, 3000, late)
