@@ -14,11 +14,12 @@ In batch this is computed without a sequential pass over a whole key:
    partition whose stream time reaches ``time + hold`` (an as-of lookup, done
    as a running minimum over stream times in descending order, in blocks), or
    the update itself when that is already the case.
-2. An update that no earlier timer of its key could still be holding certainly
-   starts one.  Such updates cut the key's updates into independent segments; a
-   running maximum and a running count in time blocks find them.
-3. Each segment's timers are followed in order.  One timer and one value are
-   all that is held.
+2. Each key's timers are followed in order, many updates at a time.  One timer and one
+   value are all that is held.
+3. The updates of a key with too many of them for one task are first cut into independent
+   segments.  An update that no earlier timer of its key could still be holding certainly
+   starts one, and so a segment; a running maximum and a running count in time blocks
+   find them.
 4. A key that never pauses is one long segment.  It is cut into parts, and for each
    update the first update after its part that a chain of timers from it leads to is
    noted.  Doubling these leaps finds where the real chain enters each part in a number
@@ -30,19 +31,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from keyedstreams.operators import ordered
-from keyedstreams.operators.replay import replay
 
 #: Updates that one task follows in a row.
 LONGEST = 1 << 16
 _NEVER = 2 ** 63 - 1
 _MS_BLOCK = ordered.TIME_BLOCK_MS
 _PLACE = ["st_ms", "partition", "offset"]
+_ENDS = [f"_end_{c}" for c in _PLACE]
 
 
 def first_reaching(clock: DataFrame, queries: DataFrame, threshold: str,
@@ -67,17 +71,69 @@ def first_reaching(clock: DataFrame, queries: DataFrame, threshold: str,
     return found.filter(F.col("_k") == 1).select("_row.*", "hit")
 
 
-def _emissions(updates: Iterator[dict]) -> Iterator[dict]:
-    """The held values that one segment's timers let go."""
-    timer, last = None, None
-    for update in updates:
-        if timer and tuple(update[c] for c in _PLACE) > timer:
-            yield last | {"emitted_at_ms": timer[0]}
-            timer = None
-        timer = timer or tuple(update["_end"][c] for c in _PLACE)
-        last = update
-    if timer and timer[0] != _NEVER:
-        yield last | {"emitted_at_ms": timer[0]}
+def _followed(updates: DataFrame, group: list[str], value: str) -> DataFrame:
+    """The held values that the timers of each group let go."""
+    schema = StructType([*updates.select(*group, value).schema,
+                         StructField("emitted_at_ms", LongType())])
+    arrow = to_arrow_schema(schema)
+    placed = updates.select(*group, value, *_PLACE, *[
+        F.col(f"_end.{c}").alias(end) for c, end in zip(_PLACE, _ENDS)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _emissions(batches, group, value, arrow)
+
+    return placed.repartition(*group).sortWithinPartitions(*group, *_PLACE).mapInArrow(run, schema)
+
+
+def _emissions(batches: Iterator[pa.RecordBatch], group: list[str], value: str,
+               schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Emissions of updates sorted by group and place."""
+    def let_go(rows: pa.Table, starts: np.ndarray, lasts: np.ndarray) -> list[pa.RecordBatch]:
+        ends = rows[_ENDS[0]].to_numpy()[starts]
+        done = ends != _NEVER
+        found = rows.select([*group, value]).take(pa.array(lasts[done]))
+        return pa.Table.from_arrays([*found.columns, pa.array(ends[done])],
+                                    schema=schema).to_batches()
+
+    held = []
+    for batch in batches:
+        if batch.num_rows:
+            rows = pa.Table.from_batches([*held, batch]).combine_chunks()
+            starts = _starts(rows, group)
+            lasts = np.append(starts[1:], rows.num_rows) - 1
+            yield from let_go(rows, starts[:-1], lasts[:-1])
+            # The last timer may hold updates of the next batch too.
+            held = pa.Table.from_arrays(
+                [rows[c].slice(starts[-1] if c in _ENDS else lasts[-1], 1)
+                 for c in rows.column_names], schema=rows.schema).to_batches()
+    if held:
+        yield from let_go(pa.Table.from_batches(held), np.array([0]), np.array([0]))
+
+
+def _starts(rows: pa.Table, group: list[str]) -> np.ndarray:
+    """Numbers of the updates that start a timer; the first one does."""
+    same = np.ones(rows.num_rows - 1, bool)
+    for c in group:
+        one, next_one = rows[c].slice(0, len(same)), rows[c].slice(1)
+        both_null = pc.and_(pc.is_null(one), pc.is_null(next_one))
+        same &= pc.coalesce(pc.equal(one, next_one), both_null).to_numpy()
+    places, ends = ([rows[c].to_numpy() for c in names] for names in (_PLACE, _ENDS))
+    within = np.ones(len(same), bool)
+    for place, end in zip(reversed(places), reversed(ends)):
+        within = (place[1:] < end[:-1]) | ((place[1:] == end[:-1]) & within)
+    starting = np.ones(rows.num_rows, bool)
+    holding = np.flatnonzero(same & within).tolist()
+    if holding:
+        same = [*same.tolist(), False]
+        places, ends = (list(zip(*(c.tolist() for c in columns))) for columns in (places, ends))
+    free = 0
+    for i in holding:
+        if i >= free:
+            free = i + 1
+            while same[free - 1] and places[free] <= ends[i]:
+                starting[free] = False
+                free += 1
+    return np.flatnonzero(starting)
 
 
 def suppress(updates: DataFrame, clock: DataFrame, group: Sequence[str], hold_ms: int,
@@ -97,28 +153,39 @@ def suppress(updates: DataFrame, clock: DataFrame, group: Sequence[str], hold_ms
                      F.col("hit.offset").alias("offset"))
     never = F.struct(F.lit(_NEVER).alias("st_ms"), F.lit(0).alias("partition"),
                      F.lit(0).cast("long").alias("offset"))
-    ending = (due.withColumn("_end", F.when(F.col("st_ms") >= F.col("_due"), place)
-                             .when(F.col("hit").isNotNull(), later).otherwise(never))
-              .withColumn("_b", F.floor(F.col("st_ms") / F.lit(block_ms)).cast("long"))
-              .drop("hit", "_due"))
-    covered = ordered.running_aggregate(ending, group, "_b", _PLACE, "_end", "max", "_before",
+    ending = ordered.materialize(due.withColumn(
+        "_end", F.when(F.col("st_ms") >= F.col("_due"), place)
+        .when(F.col("hit").isNotNull(), later).otherwise(never)).drop("hit", "_due"))
+    short, long = _by_length(ending, group, longest)
+    emitted = _followed(short, group, value)
+    if long is None:
+        return emitted
+    blocked = long.withColumn("_b", F.floor(F.col("st_ms") / F.lit(block_ms)).cast("long"))
+    covered = ordered.running_aggregate(blocked, group, "_b", _PLACE, "_end", "max", "_before",
                                         include_current=False)
     starts = F.coalesce(F.col("_before") < place, F.lit(True)).cast("int")
     segmented = ordered.running_aggregate(covered.withColumn("_starts", starts).drop("_before"),
                                           group, "_b", _PLACE, "_starts", "sum", "_segment")
-    segments = ordered.materialize(segmented.select(*group, "_segment", *_PLACE, "_end", value))
     segment = [*group, "_segment"]
-    long = segments.groupBy(*segment).agg(F.count("*").alias("_n")).filter(
-        F.col("_n") > longest).select(*segment)
-    schema = StructType([*updates.select(*group, value).schema,
-                         StructField("emitted_at_ms", LongType())])
+    short, long = _by_length(ordered.materialize(
+        segmented.select(*segment, *_PLACE, "_end", value)), segment, longest)
+    emitted = emitted.union(_followed(short, segment, value).drop("_segment"))
+    if long is None:
+        return emitted
+    return emitted.union(_followed_in_parts(long, segment, value, longest, block_ms).select(
+        *group, value, "emitted_at_ms"))
+
+
+def _by_length(updates: DataFrame, group: list[str], longest: int
+               ) -> tuple[DataFrame, DataFrame | None]:
+    """Updates of groups with at most ``longest`` of them, and the others, if any."""
+    long = ordered.materialize(updates.groupBy(*group).agg(F.count("*").alias("_n")).filter(
+        F.col("_n") > longest).select(*group))
     if long.isEmpty():
-        return replay(segments, segment, _PLACE, _emissions, schema)
-    short = segments.join(long, segment, "left_anti")
-    in_parts = _followed_in_parts(segments.join(long, segment, "left_semi"), segment, value,
-                                  longest, block_ms)
-    return replay(short, segment, _PLACE, _emissions, schema).union(
-        in_parts.select(*group, value, "emitted_at_ms"))
+        return updates, None
+    # There is at most one long group for every ``longest`` updates.
+    return (updates.join(F.broadcast(long), group, "left_anti"),
+            updates.join(F.broadcast(long), group, "left_semi"))
 
 
 def _followed_in_parts(updates: DataFrame, segment: list[str], value: str, longest: int,

@@ -47,6 +47,31 @@ def test_a_key_updated_more_often_than_the_hold(spark, partitions, late):
         assert sorted(map(tuple, found.collect())) == want
 
 
+def test_a_busy_key_in_many_blocks_and_batches(spark, monkeypatch):
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    monkeypatch.setattr(ordered, "TASK_ROWS", 50)
+    spark.conf.set(size, "7")
+    try:
+        test_a_key_updated_more_often_than_the_hold(spark, 3, 40)
+    finally:
+        spark.conf.set(size, before)
+
+
+def test_keys_with_few_updates_are_not_cut_into_segments(spark, monkeypatch):
+    """Only the clock is searched; each key's timers are then followed as they are."""
+    steps, running_aggregate = [], ordered.running_aggregate
+    monkeypatch.setattr(ordered, "running_aggregate", lambda df, group, *rest, **more: (
+        steps.append(group), running_aggregate(df, group, *rest, **more))[1])
+    updates = spark.createDataFrame(
+        [(0, 0, "a", 10, 10, 1), (0, 1, "a", 12, 12, 2), (0, 2, "b", 15, 15, 1),
+         (0, 3, "a", 16, 16, 3)],
+        "partition int, offset long, key string, ms long, st_ms long, count long")
+    found = suppress.suppress(updates, updates.select("partition", "offset", "st_ms"), ["key"], 5)
+    assert [tuple(r) for r in found.collect()] == [("a", 2, 15)]
+    assert steps == [["partition"]]
+
+
 @pytest.mark.parametrize("fn,current", [("sum", True), ("max", False), ("min", True)])
 def test_rows_of_long_groups_are_sorted_once_and_by_many_tasks(spark, monkeypatch, fn, current):
     monkeypatch.setattr(ordered, "TASK_ROWS", 20)
